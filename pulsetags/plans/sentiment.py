@@ -9,6 +9,7 @@ from pulsetags.operators.aggregates import chart_payload, topic_sentiment as mea
 from pulsetags.operators.filters import DECLARED_BOX, filter_bbox
 from pulsetags.plans.common import (
     archive, feed_posts, on_topic_lines, scored_topic_lines, scorer, topics)
+from pulsetags.plans.reference_sql import FEED_POSTS, VOCAB, line_scores, line_topics, lines_of, round2, tracked
 
 
 def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,71 @@ def distinct_users_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("post_id").alias("posts"),
         F.count(F.lit(1)).alias("mentions"))
+
+
+def _scored_lines_sql(posts: str, cols: str = "") -> str:
+    """CTEs ending in ``sl``: on-topic lines of tracked ``posts`` with polarity."""
+    sel = f"{cols}, " if cols else ""
+    return f"""{VOCAB},
+{tracked(posts, "tp")},
+{lines_of("tp", "ln", cols)},
+{line_topics("ln", "lt")},
+tl AS (SELECT ln.lid, {"".join("ln." + c.strip() + ", " for c in cols.split(",") if c.strip())}ln.line, lt.topic
+       FROM ln JOIN lt ON ln.lid = lt.lid),
+{line_scores("tl", "sc")},
+sl AS (SELECT {sel}tl.topic, sc.compound, sc.polarity FROM tl JOIN sc ON tl.lid = sc.lid)"""
+
+
+# Reference SQL (DuckDB) for the results above.
+TOPIC_SENTIMENT_SQL = f"""
+WITH {FEED_POSTS},
+{_scored_lines_sql("feed_posts")}
+SELECT topic, {round2("sum(polarity) / count(*)")} AS avg_sentiment FROM sl GROUP BY topic"""
+
+ARCHIVE_TOPIC_SENTIMENT_SQL = f"""
+WITH {_scored_lines_sql("post_archive")}
+SELECT topic, {round2("sum(polarity) / count(*)")} AS avg_sentiment FROM sl GROUP BY topic"""
+
+SENTIMENT_DASHBOARD_PAYLOAD_SQL = f"""
+WITH {FEED_POSTS},
+{_scored_lines_sql("feed_posts")},
+res AS (SELECT topic, {round2("sum(polarity) / count(*)")} AS v FROM sl GROUP BY topic),
+one AS (SELECT coalesce(list(topic ORDER BY v DESC, topic), []::VARCHAR[]) AS labels,
+               coalesce(list(v ORDER BY v DESC, topic), []::DOUBLE[]) AS vals FROM res)
+SELECT labels, vals AS "values",
+  '[' || array_to_string(list_transform(labels, lambda x: chr(39) || x || chr(39)), ', ') || ']' AS label_field,
+  '[' || array_to_string(list_transform(vals, lambda x: CAST(x AS VARCHAR)), ', ') || ']' AS data_field
+FROM one"""
+
+TOPIC_SENTIMENT_BY_LANGUAGE_SQL = f"""
+WITH {_scored_lines_sql("post_archive", "lang")}
+SELECT lang, topic, count(*) AS mentions, {round2("sum(polarity) / count(*)")} AS avg_sentiment
+FROM sl GROUP BY lang, topic"""
+
+TOPIC_SENTIMENT_DAILY_SQL = f"""
+WITH pa AS (SELECT CAST(created_at AS DATE) AS day, text FROM post_archive),
+{_scored_lines_sql("pa", "day")}
+SELECT day, topic, count(*) AS mentions, count(*) FILTER (WHERE polarity = 1) AS positive,
+  count(*) FILTER (WHERE polarity = -1) AS negative, {round2("sum(polarity) / count(*)")} AS avg_sentiment
+FROM sl GROUP BY day, topic"""
+
+GEO_TOPIC_SENTIMENT_SQL = f"""
+WITH geo AS (SELECT text FROM post_archive WHERE lon BETWEEN -130 AND 100 AND lat BETWEEN -20 AND 50),
+{_scored_lines_sql("geo")}
+SELECT topic, count(*) AS mentions, {round2("sum(polarity) / count(*)")} AS avg_sentiment FROM sl GROUP BY topic"""
+
+TOPIC_SHARE_OF_VOICE_SQL = f"""
+WITH {VOCAB},
+{tracked("post_archive", "tp")},
+{lines_of("tp", "ln")},
+{line_topics("ln", "lt")},
+c AS (SELECT topic, count(*) AS mentions FROM lt GROUP BY topic)
+SELECT topic, mentions, mentions / sum(mentions) OVER () AS share FROM c"""
+
+DISTINCT_USERS_PER_TOPIC_SQL = f"""
+WITH {VOCAB},
+{tracked("post_archive", "tp")},
+{lines_of("tp", "ln", "post_id, user_id")},
+{line_topics("ln", "lt")}
+SELECT lt.topic, count(DISTINCT ln.user_id) AS users, count(DISTINCT ln.post_id) AS posts, count(*) AS mentions
+FROM lt JOIN ln ON lt.lid = ln.lid GROUP BY lt.topic"""

@@ -9,6 +9,7 @@ from pulsetags.operators.aggregates import (
     chart_payload, count_by, hash_occurrences, ranked_top_k, top_k, watched_occurrences)
 from pulsetags.operators.filters import filter_language
 from pulsetags.plans.common import archive, feed_posts, watchlist_tags
+from pulsetags.plans.reference_sql import FEED_POSTS, WATCHED, hash_tokens, watched_tokens
 
 TOP_K = 10
 
@@ -75,3 +76,59 @@ def hashtag_growth(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("mentions") / F.col("prev_mentions") - F.lit(1.0))
     return joined.select("day", "hashtag", "mentions", F.col("prev_mentions").cast("bigint"),
                          growth.cast("double").alias("growth"))
+
+
+# Reference SQL (DuckDB) for the results above.
+TRENDING_HASHTAGS_SQL = f"""
+WITH {FEED_POSTS}, {WATCHED},
+en AS (SELECT text FROM feed_posts WHERE lang = 'en'),
+{watched_tokens("en", "occ")}
+SELECT hashtag, count(*) AS mentions FROM occ GROUP BY hashtag
+ORDER BY mentions DESC, hashtag LIMIT 10"""
+
+ARCHIVE_TRENDING_HASHTAGS_SQL = f"""
+WITH {WATCHED},
+en AS (SELECT text FROM post_archive WHERE lang = 'en'),
+{watched_tokens("en", "occ")}
+SELECT hashtag, count(*) AS mentions FROM occ GROUP BY hashtag
+ORDER BY mentions DESC, hashtag LIMIT 10"""
+
+HASHTAG_DASHBOARD_PAYLOAD_SQL = f"""
+WITH {FEED_POSTS}, {WATCHED},
+en AS (SELECT text FROM feed_posts WHERE lang = 'en'),
+{watched_tokens("en", "occ")},
+res AS (SELECT hashtag, count(*) AS mentions FROM occ GROUP BY hashtag
+        ORDER BY mentions DESC, hashtag LIMIT 10),
+one AS (SELECT coalesce(list(hashtag ORDER BY mentions DESC, hashtag), []::VARCHAR[]) AS labels,
+               coalesce(list(mentions ORDER BY mentions DESC, hashtag), []::BIGINT[]) AS vals FROM res)
+SELECT labels, vals AS "values",
+  '[' || array_to_string(list_transform(labels, lambda x: chr(39) || x || chr(39)), ', ') || ']' AS label_field,
+  '[' || array_to_string(vals, ', ') || ']' AS data_field
+FROM one"""
+
+TRENDING_ALL_HASHTAGS_SQL = f"""
+WITH {hash_tokens("post_archive", "text", "occ")},
+c AS (SELECT hashtag, count(*) AS mentions FROM occ GROUP BY hashtag)
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, hashtag COLLATE "C") AS INTEGER) AS rank, hashtag, mentions
+FROM c ORDER BY mentions DESC, hashtag COLLATE "C" LIMIT 10"""
+
+HOURLY_HASHTAG_COUNTS_SQL = f"""
+WITH {WATCHED},
+{watched_tokens("post_archive", "occ", "created_at")}
+SELECT date_trunc('hour', created_at) AS window_start, hashtag, count(*) AS mentions
+FROM occ GROUP BY ALL"""
+
+SLIDING_HASHTAG_COUNTS_SQL = f"""
+WITH {WATCHED},
+{watched_tokens("post_archive", "occ", "created_at")},
+w AS (SELECT time_bucket(INTERVAL 15 MINUTE, created_at) - INTERVAL (15 * k) MINUTE AS window_start, hashtag
+      FROM occ, range(0, 4) AS r(k))
+SELECT window_start, hashtag, count(*) AS mentions FROM w GROUP BY ALL"""
+
+HASHTAG_GROWTH_SQL = f"""
+WITH {WATCHED},
+{watched_tokens("post_archive", "occ", "created_at")},
+d AS (SELECT CAST(created_at AS DATE) AS day, hashtag, count(*) AS mentions FROM occ GROUP BY ALL)
+SELECT a.day, a.hashtag, a.mentions, coalesce(b.mentions, 0) AS prev_mentions,
+  CASE WHEN coalesce(b.mentions, 0) > 0 THEN a.mentions / b.mentions - 1.0 END AS growth
+FROM d a LEFT JOIN d b ON b.hashtag = a.hashtag AND b.day = a.day - INTERVAL 1 DAY"""
