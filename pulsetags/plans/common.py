@@ -53,7 +53,22 @@ def relay_line_rows(lines: DataFrame) -> DataFrame:
     return explode_lines(lines, "line", "line")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer partitions.
+
+    A small table stored as one row group reads as a single partition, which
+    would leave the per-line scoring on one core; large inputs already have
+    more partitions than cores and are left alone (no extra shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scored_topic_lines(posts: DataFrame, dictionary: TopicDictionary, sc: SentimentScorer,
                        keep=(), track: bool = True) -> DataFrame:
     """On-topic lines with ``compound`` and ``polarity``; only these are scored."""
-    return sc.score_polarity(on_topic_lines(posts, dictionary, keep, track), "line")
+    return sc.score_polarity(spread(on_topic_lines(posts, dictionary, keep, track)), "line")
