@@ -38,24 +38,31 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
 def connected_components(edges: DataFrame) -> DataFrame:
     """node, component: the smallest node label reachable from each node.
 
-    Min-label propagation over both edge directions: every round each node
-    takes the smallest label among itself and its neighbours; the loop stops
-    when a round changes nothing.  Rounds equal the graph's diameter.
+    Randomised contraction: every round gives the nodes a fresh random order,
+    merges each node into the first of itself and its neighbours in that
+    order, and keeps only the edges between different merged nodes.  Each
+    round removes a constant share of the nodes on average, whatever the
+    graph's diameter, so long chains take logarithmically many rounds.
     """
-    both = cut_lineage(undirected(edges))
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).cache()
-    rounds = 0
+    live = cut_lineage(undirected(edges))
+    merged = live.select(F.col("src").alias("node")).distinct().withColumn("rep", F.col("node"))
+    live = live.where(F.col("src") != F.col("dst")).distinct()
+    seed = 0
     while True:
-        rounds += 1
-        offers = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "component")
-        merged = (offers.unionByName(labels).groupBy("node").agg(F.min("component").alias("component")))
-        merged = cut_lineage(merged) if rounds % CHECKPOINT_EVERY == 0 else merged.cache()
-        changed = merged.join(labels.withColumnRenamed("component", "old"), "node") \
-                        .where(F.col("component") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = merged
-        if changed == 0:
-            return labels
+        seed += 1
+        order = lambda name: F.xxhash64(F.lit(seed), F.col(name))
+        first = live.groupBy("src").agg(F.min(F.struct(order("dst").alias("o"), F.col("dst").alias("dst"))).alias("m"))
+        step = cut_lineage(first.select("src", F.when(F.col("m.o") < order("src"), F.col("m.dst"))
+                                        .otherwise(F.col("src")).alias("to")))
+        if step.isEmpty():
+            break
+        merged = cut_lineage(merged.join(step.withColumnRenamed("src", "rep"), "rep", "left")
+                             .select("node", F.coalesce("to", "rep").alias("rep")))
+        ends = step.select(F.col("src").alias("dst"), F.col("to").alias("dst_to"))
+        live = cut_lineage(live.join(step, "src").join(ends, "dst").where(F.col("to") != F.col("dst_to"))
+                           .select(F.col("to").alias("src"), F.col("dst_to").alias("dst")).distinct())
+    labels = merged.groupBy("rep").agg(F.min("node").alias("component"))
+    return merged.join(labels, "rep").select("node", "component")
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
