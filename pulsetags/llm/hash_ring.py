@@ -14,13 +14,12 @@ that a large part of the rows share is spread over many tasks.
 from __future__ import annotations
 
 import hashlib
-import json
 from bisect import bisect_left
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsetags.operators.graph import cut_lineage
+from pulsetags.llm.ranking import inline_rows, number_rows
 from pulsetags.sources.tables import table_path
 
 RING_POINTS = 4096
@@ -75,21 +74,14 @@ def assign_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
     if shards < 1:
         raise ValueError("shards must be at least 1")
     kept = [F.col(f"`{c}`") for c in df.columns if c not in ("shard", "slot")]
-    placed = cut_lineage(df.select(
-        F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("seq"), F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(RING_POINTS)).cast("int").alias("point")))
-    placed = placed.withColumn("lane", (F.col("seq") % LANES).cast("int"))
-    lanes = placed.groupBy("point", "lane").count()
-    before = Window.partitionBy("point").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
-    lanes = lanes.select("point", "lane", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    counts = {r["point"]: r["count"] for r in placed.groupBy("point").count().toLocalIterator()}
-    moves = df.sparkSession.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps([dict(zip(("at", "first", "last", "shard", "start"), m)) for m in fill_ring(counts, shards)])),
-        "array<struct<at: int, first: bigint, last: bigint, shard: int, start: bigint>>")))
-    order = Window.partitionBy("point", "lane").orderBy("seq")
-    ranked = (placed.withColumn("rank", F.row_number().over(order) - 1)
-              .join(F.broadcast(lanes), ["point", "lane"]).withColumn("rank", F.col("rank") + F.col("earlier")))
-    return (ranked.join(F.broadcast(moves), (F.col("point") == F.col("at")) & F.col("rank").between(F.col("first"), F.col("last")))
-            .select("row.*", "shard", (F.col("start") + F.col("rank") - F.col("first")).alias("slot")))
+    point = F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(RING_POINTS)).cast("int")
+    ranked = number_rows(df.select(F.struct(*kept).alias("row"), point.alias("point")), "point", LANES)
+    counts = {r["point"]: r["n"] for r in ranked.groupBy("point").agg(F.max("rank").alias("n")).toLocalIterator()}
+    moves = inline_rows(df, fill_ring({p: n + 1 for p, n in counts.items()}, shards),
+                        "at: int, first: bigint, last: bigint, shard: int, start: bigint")
+    here = (F.col("point") == F.col("at")) & F.col("rank").between(F.col("first"), F.col("last"))
+    return ranked.join(F.broadcast(moves), here).select(
+        "row.*", "shard", (F.col("start") + F.col("rank") - F.col("first")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
