@@ -29,14 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsetags.llm.hash_counts import BLOCK_BITS, MAP_BITS, equal_runs, is_set, repeated_hashes
 from pulsetags.llm.tokens import chunks, shingle_sets
 from pulsetags.operators.graph import connected_components, cut_lineage
 from pulsetags.sources.tables import table_path
 
-# Columns are dealt to tasks by the top bits of their hash.
-BLOCK_BITS = 10
-# Bits of each bitmap: 8 MB, however large the corpus is.
-MAP_BITS = 26
 # Rows from which a column counts as common.
 COMMON = 32
 # Bytes of text that a task turns into one slice of the matrix.
@@ -83,61 +80,6 @@ def row_signatures(docs: DataFrame, width: int = 5) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind.simpleString()}, n_shingles long, row long")
 
 
-def _block_slices(blocks: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Runs of equal values in a sorted array."""
-    cuts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True]) if len(blocks) else []
-    for a, b in zip(cuts, cuts[1:]):
-        yield int(blocks[a]), slice(a, b)
-
-
-def common_ngrams(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two bitmaps over the top MAP_BITS bits of n-gram hashes: occurring in two rows, and in COMMON rows."""
-    low = np.uint64(64 - BLOCK_BITS - 32)
-
-    def count(batches):
-        for rows in _slices(batches, width):
-            if len(rows.grams):
-                grams, times = np.unique(rows.grams, return_counts=True)
-                times = np.minimum(times, 255).astype(np.uint8)
-                short = ((grams >> low) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-                parts = list(_block_slices(grams >> np.uint64(64 - BLOCK_BITS)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([b for b, _ in parts], pa.int32()), pa.array([short[s].tobytes() for _, s in parts]),
-                     pa.array([times[s].tobytes() for _, s in parts])], ["block", "grams", "times"])
-
-    def merge(batches):
-        gathered = {}
-        for batch in batches:
-            for block, grams, times in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                gathered.setdefault(block, []).append((grams, times))
-        for block, parts in gathered.items():
-            grams = np.frombuffer(b"".join(g for g, _ in parts), np.uint32)
-            times = np.frombuffer(b"".join(t for _, t in parts), np.uint8)
-            order = np.argsort(grams, kind="stable")
-            grams = grams[order]
-            first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-            total = np.add.reduceat(times[order].astype(np.int64), first)
-            bits = grams[first] >> np.uint32(32 - MAP_BITS + BLOCK_BITS)
-            maps = np.zeros((2, 1 << (MAP_BITS - BLOCK_BITS)), dtype=bool)
-            maps[0, bits[total > 1]] = True
-            maps[1, bits[total >= COMMON]] = True
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), *(pa.array([np.packbits(m).tobytes()]) for m in maps)],
-                ["block", "repeated", "common"])
-
-    counted = docs.select("text").mapInArrow(count, "block int, grams binary, times binary")
-    maps = np.zeros((2, 1 << BLOCK_BITS, 1 << (MAP_BITS - BLOCK_BITS - 3)), np.uint8)
-    for block, *bits in (counted.repartition("block")
-                         .mapInArrow(merge, "block int, repeated binary, common binary").toLocalIterator()):
-        maps[:, block] = [np.frombuffer(b, np.uint8) for b in bits]
-    return maps[0].reshape(-1), maps[1].reshape(-1)
-
-
-def _is_set(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    at = grams >> np.uint64(64 - MAP_BITS)
-    return (bitmap[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
-
-
 def _least_overlap(a, b, percent: int):
     """Shared n-grams that rows of sizes a and b need: the smallest k with 100k >= percent * (a + b - k)."""
     return -(-(percent * (a + b)) // (100 + percent))
@@ -158,7 +100,8 @@ def _pairs_of_columns(grams, rows, sizes, after, percent: int):
         left.append((at + i).ravel())
         right.append((at + j).ravel())
     left, right = np.concatenate(left), np.concatenate(right)
-    fits = 100 * np.minimum(sizes[left], sizes[right]) >= percent * np.maximum(sizes[left], sizes[right])
+    small, large = np.sort(np.abs((sizes[left], sizes[right])), axis=0)
+    fits = 100 * small >= percent * large
     left, right = left[fits], right[fits]
     order = np.lexsort((rows[right], rows[left]))
     left, right = left[order], right[order]
@@ -173,36 +116,40 @@ def _pairs_of_columns(grams, rows, sizes, after, percent: int):
 def meeting_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The blocked product over row prefixes, in two kinds of records.
 
-    Pairs (a, b, shared, size_a, size_b, after) come from ordinary columns:
+    Pairs (a, b, shared, size_a, size_b, more) come from ordinary columns:
     shared columns of one task and the most n-grams that can follow the last
-    of them.  Entries (a, gram, own, size_a, tight) come from common columns:
-    own is how many ordinary n-grams precede the common ones in the row, and
-    tight is whether a row of at least the same size could still reach the
-    bound when this n-gram is the first that both share.
+    of them.  The size of a row is negative if its prefix also reaches into
+    the common columns, which these counts leave out.  Entries (a, b = n-gram,
+    0, size_a, 0, more) come from common columns: more is how many ordinary
+    n-grams the row has, or -1 less that number if no row of at least the same
+    size can reach the bound with this n-gram as the first that both share.
     """
-    maps = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, width))
+    maps = docs.sparkSession.sparkContext.broadcast(
+        repeated_hashes(docs, lambda batches: (rows.grams for rows in _slices(batches, width)), COMMON))
 
     def deal(batches):
         repeated, common = maps.value
         for rows in _slices(batches, width):
             n = rows.size
-            late = _is_set(common, rows.grams)
+            late = is_set(common, rows.grams)
             owner = np.repeat(np.arange(len(n)), n)
             order = np.argsort(2 * owner + late, kind="stable")
             grams, late = rows.grams[order], late[order]
             place = np.arange(len(grams)) - np.repeat(np.cumsum(n) - n, n)
             own = n - np.bincount(owner, late, len(n)).astype(np.int64)
-            inside = place < (n + 1 - -(-percent * n // 100))[owner]
+            prefix = n + 1 - -(-percent * n // 100)
+            inside = place < prefix[owner]
             tight = place <= (n - _least_overlap(n, n, percent))[owner]
             more = np.where(late, np.where(tight, own[owner], -1 - own[owner]), n[owner] - 1 - place)
             for kind in (0, 1):
-                at = np.flatnonzero(inside & late if kind else inside & ~late & _is_set(repeated, grams))
+                at = np.flatnonzero(inside & late if kind else inside & ~late & is_set(repeated, grams))
                 row = rows.row[owner[at]]
                 by = (row.view(np.uint64) if kind else grams[at]) >> np.uint64(64 - BLOCK_BITS)
                 order = np.argsort(by, kind="stable")
                 at, row = at[order], row[order]
-                blocks = list(_block_slices(by[order]))
-                columns = ((grams[at], "u8"), (row, "i8"), (n[owner[at]], "i4"), (more[at], "i4"))
+                blocks = list(equal_runs(by[order]))
+                size = n[owner[at]] if kind else np.where(own < prefix, -n, n)[owner[at]]
+                columns = ((grams[at], "u8"), (row, "i8"), (size, "i4"), (more[at], "i4"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b for b, _ in blocks], pa.int32()), pa.array([kind] * len(blocks), pa.int32()),
                      *(pa.array([x[s].astype(t).tobytes() for _, s in blocks], pa.binary()) for x, t in columns)],
@@ -231,8 +178,16 @@ def meeting_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         multiply, "a long, b long, shared long, size_a long, size_b long, more long")
 
 
-def _needed(a: str, b: str, percent: int):
-    return F.ceil(F.lit(percent) * (F.col(a) + F.col(b)) / F.lit(100 + percent))
+def _can_match(percent: int):
+    """Whether a pair's shared columns and all that may follow reach the overlap that its sizes ask for.
+
+    At most ``more`` shared n-grams follow the last one seen.  Where both
+    whole prefixes were counted, they also lie behind one of the prefixes.
+    """
+    a, b = F.abs("size_a"), F.abs("size_b")
+    behind = F.ceil(percent * F.greatest(a, b) / 100) - 1
+    more = F.when((F.col("size_a") > 0) & (F.col("size_b") > 0), F.least("more", behind)).otherwise(F.col("more"))
+    return (100 + percent) * (F.col("shared") + more) >= percent * (a + b)
 
 
 def matching_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -284,7 +239,7 @@ def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     ordinary = (met.where("shared > 0").groupBy("a", "b")
                 .agg(F.sum("shared").alias("shared"), F.max("size_a").alias("size_a"),
                      F.max("size_b").alias("size_b"), F.min("more").alias("more"))
-                .where(F.col("shared") + F.col("more") >= _needed("size_a", "size_b", percent)).select("a", "b"))
+                .where(_can_match(percent)).select("a", "b"))
     entries = met.where("shared = 0").select(
         F.col("a").alias("row"), F.col("b").alias("gram"), F.col("size_a").alias("size"),
         (F.col("more") >= 0).alias("tight"),
@@ -305,8 +260,10 @@ def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     rest = (grouped.where("tight").join(mixed.select("gram"), "gram", "left_semi").join(other, "gram")
             .where(fits & (F.col("size") <= F.col("other")) & (F.col("component") != F.col("apart")))
             .select(F.least("row", "to").alias("a"), F.greatest("row", "to").alias("b")).distinct())
-    more = cut_lineage(matching_pairs(docs, rest, width, percent))
-    return groups if more.isEmpty() else connected_components(links.union(more))
+    rest = cut_lineage(rest)
+    if rest.isEmpty():
+        return groups
+    return connected_components(links.union(matching_pairs(docs, rest, width, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
