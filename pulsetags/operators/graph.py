@@ -44,25 +44,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round removes a constant share of the nodes on average, whatever the
     graph's diameter, so long chains take logarithmically many rounds.
     """
-    live = cut_lineage(undirected(edges))
-    merged = live.select(F.col("src").alias("node")).distinct().withColumn("rep", F.col("node"))
-    live = live.where(F.col("src") != F.col("dst")).distinct()
-    seed = 0
+    both = cut_lineage(undirected(edges))
+    nodes = both.select(F.col("src").alias("node")).distinct()
+    live = both.where(F.col("src") != F.col("dst")).distinct()
+    steps = []
     while True:
-        seed += 1
-        order = lambda name: F.xxhash64(F.lit(seed), F.col(name))
+        order = lambda name: F.xxhash64(F.lit(len(steps)), F.col(name))
         first = live.groupBy("src").agg(F.min(F.struct(order("dst").alias("o"), F.col("dst").alias("dst"))).alias("m"))
         step = cut_lineage(first.select("src", F.when(F.col("m.o") < order("src"), F.col("m.dst"))
                                         .otherwise(F.col("src")).alias("to")))
         if step.isEmpty():
             break
-        merged = cut_lineage(merged.join(step.withColumnRenamed("src", "rep"), "rep", "left")
-                             .select("node", F.coalesce("to", "rep").alias("rep")))
+        steps.append(step)
         ends = step.select(F.col("src").alias("dst"), F.col("to").alias("dst_to"))
-        live = cut_lineage(live.join(step, "src").join(ends, "dst").where(F.col("to") != F.col("dst_to"))
-                           .select(F.col("to").alias("src"), F.col("dst_to").alias("dst")).distinct())
-    labels = merged.groupBy("rep").agg(F.min("node").alias("component"))
-    return merged.join(labels, "rep").select("node", "component")
+        live = (live.join(step, "src").join(ends, "dst").where(F.col("to") != F.col("dst_to"))
+                .select(F.col("to").alias("src"), F.col("dst_to").alias("dst")).distinct())
+        if len(steps) % CHECKPOINT_EVERY == 0:
+            live = cut_lineage(live)
+    # Each step maps the nodes that were left to fewer ones; follow them from the last to the first.
+    last = nodes.select(F.col("node").alias("src"), F.col("node").alias("end")).limit(0)
+    for done, step in enumerate(reversed(steps), 1):
+        last = step.join(last.withColumnRenamed("src", "to"), "to", "left").select("src", F.coalesce("end", "to").alias("end"))
+        if done % CHECKPOINT_EVERY == 0:
+            last = cut_lineage(last)
+    merged = cut_lineage(nodes.join(last.withColumnRenamed("src", "node"), "node", "left")
+                         .select("node", F.coalesce("end", "node").alias("end")))
+    labels = merged.groupBy("end").agg(F.min("node").alias("component"))
+    return merged.join(labels, "end").select("node", "component")
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
