@@ -261,9 +261,8 @@ def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
             .where(fits & (F.col("size") <= F.col("other")) & (F.col("component") != F.col("apart")))
             .select(F.least("row", "to").alias("a"), F.greatest("row", "to").alias("b")).distinct())
     rest = cut_lineage(rest)
-    if rest.isEmpty():
-        return groups
-    return connected_components(links.union(matching_pairs(docs, rest, width, percent)))
+    found = links.limit(0) if rest.isEmpty() else cut_lineage(matching_pairs(docs, rest, width, percent))
+    return groups if found.isEmpty() else connected_components(links.union(found))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:

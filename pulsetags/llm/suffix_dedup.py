@@ -62,6 +62,8 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
 
 def _refine(group: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Members in order of (group, word), without those alone in theirs, and their new group numbers."""
+    if not len(group):
+        return np.zeros(0, np.int64), group
     order = np.lexsort((word, group))
     group, word = group[order], word[order]
     new = np.r_[True, (group[1:] != group[:-1]) | (word[1:] != word[:-1])]
