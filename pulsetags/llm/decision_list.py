@@ -189,30 +189,52 @@ def rule_number(rules: list[tuple[Condition, ...]]) -> Column:
     return found.otherwise(0)
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, the text statistics, base_failed, kept and rule for every row of ``docs``.
+def fails_base_checks() -> Column:
+    """Fewer than 50 words, or more than half of them repeated."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def learn_quality_rules(counted: DataFrame, labels: DataFrame) -> list[tuple[Condition, ...]]:
+    """Rules learned from all labelled documents that pass the base checks.
 
-    ``docs`` needs doc_id and text, ``labels`` doc_id and quality (0 bad, 1
-    good; null rows are ignored).  A text fails the base checks with fewer
-    than 50 words or more than half of them repeated; any other is rejected if
-    a learned rule holds.  Rules are learned from all labelled documents that
-    pass the base checks; without labels of both kinds there are none.
+    ``counted`` holds doc_id and the text statistics, ``labels`` doc_id and
+    quality (0 bad, 1 good; null rows are ignored, the lowest of several
+    counts).  Without labels of both kinds there are no rules.
     """
-    counted = cut_lineage(text_statistics(docs, "doc_id"))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = counted.withColumn("base_failed", failed)
-    features = quality_features()
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = judged.where("not base_failed").join(known, "doc_id").select(
+    features = quality_features()
+    labelled = counted.where(~fails_base_checks()).join(known, "doc_id").select(
         (F.col("quality") < 1).cast("int").alias("bad"),
         F.when(F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0, 1).otherwise(0).alias("fold"),
         *(c.alias(f) for f, c in features.items()))
-    rules = learn_rules(labelled, list(features))
-    measured = judged.select("*", *(c.alias(f) for f, c in features.items()))
-    return (measured.withColumn("rule", rule_number(rules)).drop(*features)
+    return learn_rules(labelled, list(features))
+
+
+def apply_rules(counted: DataFrame, rules: list[tuple[Condition, ...]]) -> DataFrame:
+    """``counted`` with base_failed, rule (the number of the rule that rejects the text, else 0) and kept."""
+    features = quality_features()
+    return (counted.select("*", *(c.alias(f) for f, c in features.items()))
+            .withColumns({"base_failed": fails_base_checks(), "rule": rule_number(rules)}).drop(*features)
             .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)))
 
 
+def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, the text statistics, base_failed, rule and kept for every row of ``docs`` (doc_id, text).
+
+    Null text counts as empty and fails the base checks; repeated rows get
+    equal verdicts; an empty table gives an empty result.
+    """
+    counted = cut_lineage(text_statistics(docs, "doc_id"))
+    return apply_rules(counted, learn_quality_rules(counted, labels))
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, with their columns."""
+    rules = learn_quality_rules(cut_lineage(text_statistics(docs, "doc_id")), labels)
+    counted = text_statistics(docs.select(F.struct("*").alias("row"), "text"), "row")
+    return apply_rules(counted, rules).where("kept").select("row.*")
+
+
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality verdict on every row of the documents table."""
     docs, labels = (spark.read.parquet(table_path(data_dir, t)) for t in ("documents", "labels"))
