@@ -64,7 +64,7 @@ def _known(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, at[found]
 
 
-def _summed(docs: DataFrame, partial, shape: tuple[int, ...]) -> np.ndarray:
+def summed(docs: DataFrame, partial, shape: tuple[int, ...]) -> np.ndarray:
     """The sum over all tasks of one array each, added up in Spark by blocks of rows."""
     blocks = 16
 
@@ -98,7 +98,7 @@ def _passages(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iter
             yield (np.cumsum(count) - count)[text] + (at - first[text]) // PASSAGE, term, int(count.sum())
 
 
-def _by_row(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+def sum_by_row(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     """Sums of the values of each row number."""
     total = np.zeros((rows, values.shape[1]), np.float32)
     if len(row):
@@ -121,7 +121,7 @@ def fit_space(docs: DataFrame, items: list[np.ndarray]) -> tuple[np.ndarray, np.
             total[size] += count
         return total
 
-    found = _summed(docs, frequencies, (size + 1,))
+    found = summed(docs, frequencies, (size + 1,))
     passages = max(float(found[-1]), 1.0)
     informative = found[:-1] <= max(COMMON_SHARE * passages, 1)
     vocabulary = vocabulary[informative]
@@ -134,10 +134,10 @@ def fit_space(docs: DataFrame, items: list[np.ndarray]) -> tuple[np.ndarray, np.
     def sketch(batches):
         total = np.zeros((size, RANK + 8), np.float32)
         for passage, term, count in _passages(batches, vocabulary):
-            total += _by_row(_by_row(test[term], passage, count)[passage], term, size)
+            total += sum_by_row(sum_by_row(test[term], passage, count)[passage], term, size)
         return total
 
-    total = _summed(docs, sketch, (size, RANK + 8)) * weight
+    total = summed(docs, sketch, (size, RANK + 8)) * weight
     rows = np.zeros((len(items), size), np.float32)
     for i, item in enumerate(items):
         np.add.at(rows[i], _known(item, vocabulary)[1], 1)
