@@ -144,7 +144,10 @@ def fit_space(docs: DataFrame, items: list[np.ndarray]) -> tuple[np.ndarray, np.
     own = (rows * weight.T).T @ (rows @ test)
     # The items weigh as much as the corpus, or the space would only tell its languages apart.
     total = total / max(np.linalg.norm(total), 1e-9) + own / max(np.linalg.norm(own), 1e-9)
-    return vocabulary, np.linalg.svd(total, full_matrices=False)[0][:, :RANK].astype(np.float32) * weight
+    found = np.linalg.svd(total, full_matrices=False)[0][:, :RANK]
+    space = np.zeros((size, RANK), np.float32)
+    space[:, :found.shape[1]] = found * weight
+    return vocabulary, space
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
