@@ -31,6 +31,8 @@ from pulsetags.sources.tables import table_path
 # Share of a window that its anchor takes up.
 ANCHOR_SHARE = 4
 SHALLOW_BYTES = 24
+# Bytes of text in which equal surroundings of anchors are gathered before the exchange.
+SLICE_BYTES = 1 << 23
 # Suffixes sorted at once.
 SORT_ROWS = 1 << 19
 
@@ -119,18 +121,28 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     seen = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs.select("text"), anchors, 255)[0])
 
     def surroundings(batches):
+        """Each different stretch around an anchor once per slice, with all places where it stands."""
         for batch in batches:
-            for part in chunks(batch, "text"):
-                data, bounds = text_bytes(part.column("text"))
-                owner, start, windows, anchor = anchored_runs(data, bounds, length)
-                some = np.flatnonzero(is_set(seen.value, anchor))
-                owner, start, windows, anchor = owner[some], start[some], windows[some], anchor[some]
-                raw = data.tobytes()
-                around = [raw[a:a + n + length - 1] for a, n in zip(start.tolist(), windows.tolist())]
+            for piece in chunks(batch, "text", SLICE_BYTES):
+                places: dict[bytes, list[tuple[int, int]]] = {}
+                anchors: dict[bytes, int] = {}
+                names = piece.column("owner").to_pylist()
+                before = 0
+                for part in chunks(piece, "text"):
+                    data, bounds = text_bytes(part.column("text"))
+                    text, start, windows, anchor = anchored_runs(data, bounds, length)
+                    some = np.flatnonzero(is_set(seen.value, anchor))
+                    raw = data.tobytes()
+                    for i, a, n, code in zip(text[some].tolist(), start[some].tolist(), windows[some].tolist(),
+                                             anchor[some].view(np.int64).tolist()):
+                        around = raw[a:a + n + length - 1]
+                        places.setdefault(around, []).append((names[before + i], a - int(bounds[i])))
+                        anchors[around] = code
+                    before += len(part)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), part.column("owner").take(pa.array(owner)),
-                     pa.array(start - bounds[owner]), pa.array(around, pa.binary())],
-                    ["anchor", "owner", "start", "around"])
+                    [pa.array(anchors.values(), pa.int64()), pa.array(places, pa.binary()),
+                     pa.array([np.array(p, np.int64).tobytes() for p in places.values()], pa.binary())],
+                    ["anchor", "around", "places"])
 
     def sort(batches):
         held, size = [], 0
@@ -152,21 +164,22 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         windows = np.diff(bounds) - length + 1
         source = np.repeat(np.arange(len(windows)), windows)
         inner = np.arange(len(source)) - np.repeat(np.cumsum(windows) - windows, windows)
-        found = np.flatnonzero(repeated_suffixes(data, bounds[source] + inner, length))
+        places = [np.frombuffer(p, np.int64).reshape(-1, 2) for p in table.column("places").to_pylist()]
+        copies = np.array([len(p) for p in places])
+        found = np.flatnonzero(repeated_suffixes(data, bounds[source] + inner, length) | (copies > 1)[source])
         if len(found):
             source, inner = source[found], inner[found]
             new = np.r_[True, (source[1:] != source[:-1]) | (inner[1:] != inner[:-1] + 1)]
             first, last = np.flatnonzero(new), np.flatnonzero(np.r_[new[1:], True])
-            start = table.column("start").to_numpy()[source[first]]
+            times = copies[source[first]]
+            owner, start = np.concatenate([places[i] for i in source[first].tolist()]).T
             yield pa.RecordBatch.from_arrays(
-                [table.column("owner").chunk(0).take(pa.array(source[first])), pa.array(start + inner[first]),
-                 pa.array(start + inner[last] + length)], ["owner", "first", "last"])
+                [pa.array(owner), pa.array(start + np.repeat(inner[first], times)),
+                 pa.array(start + np.repeat(inner[last], times) + length)], ["owner", "first", "last"])
 
-    kind = docs.schema["owner"].dataType.simpleString()
-    around = docs.select("owner", "text").mapInArrow(
-        surroundings, f"anchor long, owner {kind}, start long, around binary")
+    around = docs.select("owner", "text").mapInArrow(surroundings, "anchor long, around binary, places binary")
     return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        sort, f"owner {kind}, first long, last long")
+        sort, "owner long, first long, last long")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
