@@ -37,7 +37,7 @@ from pulsetags.sources.tables import table_path
 # Rows from which a column counts as common.
 COMMON = 32
 # Bytes of text that a task turns into one slice of the matrix.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 
 
 class Rows:
@@ -244,17 +244,22 @@ def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
         F.col("a").alias("row"), F.col("b").alias("gram"), F.col("size_a").alias("size"),
         (F.col("more") >= 0).alias("tight"),
         F.when(F.col("more") >= 0, F.col("more")).otherwise(-1 - F.col("more")).alias("own")).distinct()
-    fits = 100 * F.least("size", "other") >= percent * F.greatest("size", "other")
+    # Entries that share an ordinary n-gram are among the pairs above.  Any others have all their ordinary
+    # n-grams to themselves, so these count against the overlap.
+    both = F.col("size") + F.col("other")
+    fits = ((100 * F.least("size", "other") >= percent * F.greatest("size", "other"))
+            & ((100 + percent) * (both - F.col("own") - F.col("other_own")) >= 2 * percent * both))
     typical = entries.groupBy("gram").agg(F.min(F.struct("own", "row", "size")).alias("t")).select(
-        "gram", F.col("t.row").alias("to"), F.col("t.size").alias("other"))
+        "gram", F.col("t.row").alias("to"), F.col("t.size").alias("other"), F.col("t.own").alias("other_own"))
     central = (entries.join(typical, "gram").where(fits & (F.col("row") != F.col("to")))
-               .select(F.least("row", "to").alias("a"), F.greatest("row", "to").alias("b")))
+               .groupBy("row").agg(F.min(F.struct("other_own", "to")).alias("t"))
+               .select(F.least("row", "t.to").alias("a"), F.greatest("row", "t.to").alias("b")))
     links = cut_lineage(matching_pairs(docs, ordinary.union(central).distinct(), width, percent))
     groups = cut_lineage(connected_components(links))
 
     grouped = cut_lineage(entries.join(groups.withColumnRenamed("node", "row"), "row", "left")
                           .withColumn("component", F.coalesce("component", "row")))
-    other = grouped.select("gram", F.col("row").alias("to"), F.col("size").alias("other"),
+    other = grouped.select("gram", F.col("row").alias("to"), F.col("size").alias("other"), F.col("own").alias("other_own"),
                            F.col("component").alias("apart"))
     mixed = grouped.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     rest = (grouped.where("tight").join(mixed.select("gram"), "gram", "left_semi").join(other, "gram")
