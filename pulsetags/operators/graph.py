@@ -15,8 +15,6 @@ from pulsetags.session import checkpoint_root
 
 # Rounds between lineage cuts in iterative loops.
 CHECKPOINT_EVERY = 4
-# Largest per-node table broadcast to every task in an iterative loop.
-MAX_BROADCAST_NODES = 2_000_000
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -73,8 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return merged.join(labels, "end").select("node", "component")
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      max_rounds: int = 400, rounds_per_check: int = 8) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+                      rounds_per_check: int = 8) -> DataFrame:
     """node, rank: the fixed point of weighted PageRank on an undirected graph.
 
     ``edges`` holds each undirected edge once as src, dst, w.  Every node of
@@ -83,7 +81,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     which is the fixed point without teleportation on an undirected graph and
     so already close to the answer.  ``rounds_per_check`` rounds run as one
     plan between convergence checks; the loop stops once no rank moved by
-    more than ``tol`` over a whole check.
+    more than ``tol`` times the average rank over a whole check.
     """
     both = cut_lineage(undirected(edges, weight="w"))
     out_w = both.groupBy("src").agg(F.sum("w").alias("total_w"))
@@ -92,28 +90,21 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     degree = cut_lineage(out_w.select(F.col("src").alias("node"), F.col("total_w").cast("double").alias("wd")))
     n, total = degree.agg(F.count(F.lit(1)), F.sum("wd")).first()
     ranks = cut_lineage(degree.select("node", (F.col("wd") / F.lit(total)).alias("rank")))
-    # The rank table has one row per node; it is broadcast only when that
-    # count is within the bound, otherwise both sides are shuffled.
-    small = n <= MAX_BROADCAST_NODES
-    done = 0
-    while done < max_rounds:
+    while True:
         new = ranks
         for _ in range(rounds_per_check):
-            side = F.broadcast(new) if small else new
             # Every node has an edge, so every node receives flow: the
             # aggregated inflow already lists all nodes.
-            new = (transitions.join(side, transitions.src == side.node)
+            new = (transitions.join(new, transitions.src == new.node)
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
                    .select(F.col("dst").alias("node"),
                            (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("rank")))
-        done += rounds_per_check
         new = cut_lineage(new)
         delta = new.join(ranks.withColumnRenamed("rank", "old"), "node") \
                    .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
-        if delta is None or delta <= tol:
-            break
-    return ranks
+        if delta is None or delta <= tol / n:
+            return ranks
 
 
 def propagate_labels(edges: DataFrame, seeds: DataFrame, priorities: DataFrame) -> DataFrame:
@@ -144,7 +135,7 @@ def propagate_labels(edges: DataFrame, seeds: DataFrame, priorities: DataFrame)
         labelled = cut_lineage(labelled.unionByName(new))
 
 
-def follow_to_root(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_to_root(parents: DataFrame) -> DataFrame:
     """node, root, depth: the end of each node's parent chain, by pointer jumping.
 
     ``parents`` holds node, parent (null for a root); every parent is itself a
@@ -157,7 +148,7 @@ def follow_to_root(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = parents.select("node", F.col("parent").alias("ptr"),
                            F.when(F.col("parent").isNull(), 0).otherwise(1).cast("bigint").alias("dist"))
     state = cut_lineage(state)
-    for rnd in range(1, max_rounds + 1):
+    while True:
         hop = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("d2"))
         nxt = state.join(hop, "ptr", "left").select(
             "node",

@@ -33,8 +33,6 @@ class TopicDictionary:
     def __init__(self, topic_tags: DataFrame):
         vocab = topic_vocabulary(topic_tags)
         self.lookup = MapLookup.from_df(vocab, "tag", "topic", "string")
-        pr = vocab.select("topic", "priority").distinct().collect()
-        self.priorities = {r.topic: r.priority for r in pr}
 
     @property
     def tags(self) -> list[str]:

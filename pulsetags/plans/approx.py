@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsetags.functions.times import utc_day
 from pulsetags.operators.aggregates import hash_occurrences, watched_occurrences
 from pulsetags.plans.common import archive, on_topic_lines, scorer, topics, watchlist_tags
 
@@ -44,7 +45,7 @@ def approx_users_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """day, users: HyperLogLog estimate of distinct posting accounts per UTC day."""
-    posts = archive(spark, data_dir).select(F.to_date("created_at").alias("day"), "user_id")
+    posts = archive(spark, data_dir).select(utc_day("created_at").alias("day"), "user_id")
     return posts.groupBy("day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).cast("double").alias("users"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsetags.functions.lookup import MapLookup
 from pulsetags.functions.text import clean_text, tokenize
+from pulsetags.functions.times import utc_day
 from pulsetags.operators.aggregates import hash_occurrences, ranked_top_k
 from pulsetags.operators.dedup import distinct_posts
 from pulsetags.operators.filters import DECLARED_BOX, explode_lines, filter_bbox, filter_tracked
@@ -49,7 +50,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     band = F.when(F.col("delay") < 0, "negative")
     for name, low in reversed(DELAY_BANDS):
         band = band.when(F.col("delay") >= low, name)
-    rows = a.select(F.to_date("created_at").alias("day"), delay.alias("delay")).withColumn("band", band)
+    rows = a.select(utc_day("created_at").alias("day"), delay.alias("delay")).withColumn("band", band)
     return rows.groupBy("day", "band").agg(F.count(F.lit(1)).alias("posts"),
                                            F.max("delay").cast("double").alias("max_delay_s"))
 

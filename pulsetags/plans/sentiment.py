@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsetags.functions.times import utc_day
 from pulsetags.operators.aggregates import chart_payload, topic_sentiment as mean_by_topic
 from pulsetags.operators.filters import DECLARED_BOX, filter_bbox
 from pulsetags.plans.common import (
@@ -40,7 +41,7 @@ def topic_sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame
 
 def topic_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """day, topic, mentions, positive, negative, avg_sentiment by the UTC day written."""
-    posts = archive(spark, data_dir).select(F.to_date("created_at").alias("day"), "text")
+    posts = archive(spark, data_dir).select(utc_day("created_at").alias("day"), "text")
     lines = scored_topic_lines(posts, topics(spark, data_dir), scorer(spark, data_dir), keep=["day"])
     p = F.col("polarity")
     agg = lines.groupBy("day", "topic").agg(

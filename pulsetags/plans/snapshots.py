@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsetags.functions.lookup import string_set
+from pulsetags.functions.times import utc_day
 from pulsetags.operators.aggregates import mean_polarity, watched_occurrences
 from pulsetags.operators.windows import bucket_start, running_sums
 from pulsetags.plans.common import relay, relay_line_rows, scorer, topics, watchlist_tags
@@ -34,7 +35,7 @@ def trending_hashtag_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = watched_occurrences(rows, watched, "line", keep=["batch_start"]) \
         .groupBy("batch_start", "hashtag").agg(F.count(F.lit(1)).alias("n"))
     grid = _grid(batches, watched, "hashtag").join(counts, ["batch_start", "hashtag"], "left").fillna(0, ["n"])
-    run = running_sums(grid, "hashtag", "batch_start", ["n"], F.to_date("batch_start"))
+    run = running_sums(grid, "hashtag", "batch_start", ["n"], utc_day("batch_start"))
     return run.where(F.col("running_n") > 0).select(
         "batch_start", "hashtag", F.col("running_n").cast("bigint").alias("mentions"))
 
@@ -51,7 +52,7 @@ def topic_sentiment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      F.count(F.lit(1)).alias("n"))
     names = sorted(set(dictionary.lookup.mapping.values()))
     grid = _grid(batches, names, "topic").join(per, ["batch_start", "topic"], "left").fillna(0, ["ps", "n"])
-    run = running_sums(grid, "topic", "batch_start", ["ps", "n"], F.to_date("batch_start"))
+    run = running_sums(grid, "topic", "batch_start", ["ps", "n"], utc_day("batch_start"))
     return run.where(F.col("running_n") > 0).select(
         "batch_start", "topic", mean_polarity(F.col("running_ps"), F.col("running_n")).alias("avg_sentiment"))
 

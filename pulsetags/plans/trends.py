@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsetags.functions.times import utc_day, utc_hour
 from pulsetags.operators.aggregates import (
     chart_payload, count_by, hash_occurrences, ranked_top_k, top_k, watched_occurrences)
 from pulsetags.operators.filters import filter_language
@@ -47,7 +48,7 @@ def hourly_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """window_start, hashtag, mentions: watched tags per tumbling hour of post time."""
     posts = archive(spark, data_dir).select("created_at", "text")
     occ = watched_occurrences(posts, watchlist_tags(spark, data_dir), "text", keep=["created_at"])
-    return count_by(occ.select(F.date_trunc("hour", "created_at").alias("window_start"), "hashtag"),
+    return count_by(occ.select(utc_hour("created_at").alias("window_start"), "hashtag"),
                     "window_start", "hashtag")
 
 
@@ -69,7 +70,7 @@ def hashtag_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """day, hashtag, mentions, prev_mentions, growth: day-over-day change per watched tag."""
     posts = archive(spark, data_dir).select("created_at", "text")
     occ = watched_occurrences(posts, watchlist_tags(spark, data_dir), "text", keep=["created_at"])
-    daily = count_by(occ.select(F.to_date("created_at").alias("day"), "hashtag"), "day", "hashtag")
+    daily = count_by(occ.select(utc_day("created_at").alias("day"), "hashtag"), "day", "hashtag")
     prev = daily.select(F.date_add("day", 1).alias("day"), "hashtag", F.col("mentions").alias("prev_mentions"))
     joined = daily.join(prev, ["day", "hashtag"], "left").fillna(0, ["prev_mentions"])
     growth = F.when(F.col("prev_mentions") > 0,

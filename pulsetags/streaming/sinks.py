@@ -86,6 +86,7 @@ class SnapshotStore:
     side effects.
     """
 
+    required = True
     MARKER = "_COMPLETE"
 
     def __init__(self, path: str, schema: str):
@@ -127,8 +128,10 @@ def publisher(sinks: list, prepare: Callable[[DataFrame], DataFrame] | None = No
               tolerate: tuple = (Exception,)):
     """A ``foreachBatch`` function fanning one snapshot out to several sinks.
 
-    The batch result is computed once and cached for the fan-out.  A failing
-    sink is logged and the others still run; the stream continues.
+    The batch result is computed once and cached for the fan-out.  Sinks that
+    keep the result (``required``) run first, and a failure there fails the
+    batch, so the stream retries it.  A failing display sink is logged and the
+    others still run; the stream continues.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -136,10 +139,12 @@ def publisher(sinks: list, prepare: Callable[[DataFrame], DataFrame] | None = No
         result = result.persist()
         try:
             batch_time = batch.sparkSession.sql("SELECT current_timestamp()").first()[0]
-            for sink in sinks:
+            for sink in sorted(sinks, key=lambda s: not getattr(s, "required", False)):
                 try:
                     sink(result, batch_id, str(batch_time))
                 except tolerate:
+                    if getattr(sink, "required", False):
+                        raise
                     log.exception("sink %r failed for batch %s", sink, batch_id)
         finally:
             result.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import tempfile
 
 from pyspark.sql import functions as F
@@ -114,3 +116,42 @@ def test_dedup_stream_counts_each_post_once(spark, sf001):
     expected = topic_sentiment(scored_topic_lines(once.select("text"), topics(spark, sf001), scorer(spark, sf001)),
                                with_mentions=True)
     assert normalise(streams.dedup_topic_sentiment_stream(spark, sf001).collect()) == normalise(expected.collect())
+
+
+def test_a_failed_store_fails_the_batch_and_a_failed_display_does_not(spark):
+    from pulsetags.streaming.sinks import publisher
+
+    seen = []
+
+    class Store:
+        required = True
+        works = True
+
+        def __call__(self, df, batch_id, batch_time):
+            if not self.works:
+                raise OSError("disk full")
+            seen.append(batch_id)
+
+    def display(df, batch_id, batch_time):
+        raise OSError("no screen")
+
+    store = Store()
+    run = publisher([display, store])
+    run(spark.range(1), 4)
+    assert seen == [4]
+    store.works = False
+    with pytest.raises(OSError, match="disk full"):
+        run(spark.range(1), 5)
+
+
+def test_days_and_hours_are_utc_in_any_session(spark):
+    from pulsetags.functions.times import utc_day, utc_hour
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.sql("SELECT timestamp_micros(1772413260000000) AS t").select(
+            utc_day("t").cast("string"), (utc_hour("t").cast("long"))).first()
+        assert tuple(row) == ("2026-03-02", 1772413200)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
