@@ -17,7 +17,10 @@ Equal n-gram sets count as one row throughout, known by a 64-bit signature.
 Columns with many rows (a passage or a family of near copies that a large
 part of the corpus holds) are never expanded into all pairs: their rows are
 linked to the most typical row of the column first, and only rows that are
-still in different groups afterwards are compared with each other.
+still in different groups afterwards are compared with each other.  Of these,
+parity marks rule out nearly all pairs that do not reach the bound: each
+n-gram flips one of 512 bits of its row, so two rows differ in at least as
+many n-grams as their marks differ in bits.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ from pulsetags.sources.tables import table_path
 COMMON = 32
 # Bytes of text that a task turns into one slice of the matrix.
 SLICE_BYTES = 1 << 22
+# 64-bit words of a row's parity marks.
+MARK_WORDS = 8
 
 
 class Rows:
@@ -58,6 +63,18 @@ class Rows:
         self.grams = self.grams[np.repeat(chosen, self.size)]
         self.row, self.size = self.row[chosen], self.size[chosen]
 
+    def marks(self) -> np.ndarray:
+        """Parity marks, one line of words for each row; rows must not be empty."""
+        marks = np.zeros((len(self.row), MARK_WORDS), np.uint64)
+        if len(self.row):
+            place = self.grams % np.uint64(64 * MARK_WORDS)
+            bit = np.uint64(1) << (place & np.uint64(63))
+            start = np.cumsum(self.size) - self.size
+            for word in range(MARK_WORDS):
+                here = place >> np.uint64(6) == word
+                marks[:, word] = np.bitwise_xor.reduceat(np.where(here, bit, np.uint64(0)), start)
+        return marks.view(np.int64)
+
 
 def _slices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Rows]:
     for batch in batches:
@@ -123,6 +140,7 @@ def meeting_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     0, size_a, 0, more) come from common columns: more is how many ordinary
     n-grams the row has, or -1 less that number if no row of at least the same
     size can reach the bound with this n-gram as the first that both share.
+    Entries also carry the parity marks of their row.
     """
     maps = docs.sparkSession.sparkContext.broadcast(
         repeated_hashes(docs, lambda batches: (rows.grams for rows in _slices(batches, width)), COMMON))
@@ -130,7 +148,7 @@ def meeting_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def deal(batches):
         repeated, common = maps.value
         for rows in _slices(batches, width):
-            n = rows.size
+            n, marks = rows.size, rows.marks()
             late = is_set(common, rows.grams)
             owner = np.repeat(np.arange(len(n)), n)
             order = np.argsort(2 * owner + late, kind="stable")
@@ -149,33 +167,37 @@ def meeting_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 at, row = at[order], row[order]
                 blocks = list(equal_runs(by[order]))
                 size = n[owner[at]] if kind else np.where(own < prefix, -n, n)[owner[at]]
-                columns = ((grams[at], "u8"), (row, "i8"), (size, "i4"), (more[at], "i4"))
+                columns = ((grams[at], "u8"), (row, "i8"), (size, "i4"), (more[at], "i4"),
+                           (marks[owner[at]] if kind else marks[:0], "i8"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b for b, _ in blocks], pa.int32()), pa.array([kind] * len(blocks), pa.int32()),
                      *(pa.array([x[s].astype(t).tobytes() for _, s in blocks], pa.binary()) for x, t in columns)],
-                    ["block", "common", "grams", "rows", "sizes", "more"])
+                    ["block", "common", "grams", "rows", "sizes", "more", "marks"])
 
     def multiply(batches):
         gathered = []
         for batch in batches:
-            for _, kind, *parts in zip(*(batch.column(k).to_pylist() for k in range(6))):
-                grams, rows, sizes, more = (np.frombuffer(x, t) for x, t in zip(parts, ("u8", "i8", "i4", "i4")))
+            for _, kind, *parts in zip(*(batch.column(k).to_pylist() for k in range(7))):
+                grams, rows, sizes, more, marks = (
+                    np.frombuffer(x, t) for x, t in zip(parts, ("u8", "i8", "i4", "i4", "i8")))
                 if kind:
                     zero = np.zeros(len(rows), np.int64)
-                    yield record(rows, grams.view(np.int64), zero, sizes, zero, more)
+                    yield record(rows, grams.view(np.int64), zero, sizes, zero, more, marks=marks)
                 else:
                     gathered.append((grams, rows, sizes.astype(np.int64), more.astype(np.int64)))
         if gathered:
             yield record(*_pairs_of_columns(*(np.concatenate(x) for x in zip(*gathered)), percent))
 
-    def record(*columns):
-        return pa.RecordBatch.from_arrays([pa.array(np.asarray(c, np.int64)) for c in columns],
-                                          ["a", "b", "shared", "size_a", "size_b", "more"])
+    def record(*columns, marks=np.zeros(0, np.int64)):
+        ends = np.linspace(0, len(marks), len(columns[0]) + 1).astype(np.int32)
+        return pa.RecordBatch.from_arrays([*(pa.array(np.asarray(c, np.int64)) for c in columns),
+                                           pa.ListArray.from_arrays(pa.array(ends), pa.array(marks))],
+                                          ["a", "b", "shared", "size_a", "size_b", "more", "marks"])
 
     dealt = docs.select("text").mapInArrow(
-        deal, "block int, common int, grams binary, rows binary, sizes binary, more binary")
+        deal, "block int, common int, grams binary, rows binary, sizes binary, more binary, marks binary")
     return dealt.repartition("block").mapInArrow(
-        multiply, "a long, b long, shared long, size_a long, size_b long, more long")
+        multiply, "a long, b long, shared long, size_a long, size_b long, more long, marks array<long>")
 
 
 def _can_match(percent: int):
@@ -243,7 +265,7 @@ def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     entries = met.where("shared = 0").select(
         F.col("a").alias("row"), F.col("b").alias("gram"), F.col("size_a").alias("size"),
         (F.col("more") >= 0).alias("tight"),
-        F.when(F.col("more") >= 0, F.col("more")).otherwise(-1 - F.col("more")).alias("own")).distinct()
+        F.when(F.col("more") >= 0, F.col("more")).otherwise(-1 - F.col("more")).alias("own"), "marks").distinct()
     # Entries that share an ordinary n-gram are among the pairs above.  Any others have all their ordinary
     # n-grams to themselves, so these count against the overlap.
     both = F.col("size") + F.col("other")
@@ -260,10 +282,12 @@ def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     grouped = cut_lineage(entries.join(groups.withColumnRenamed("node", "row"), "row", "left")
                           .withColumn("component", F.coalesce("component", "row")))
     other = grouped.select("gram", F.col("row").alias("to"), F.col("size").alias("other"), F.col("own").alias("other_own"),
-                           F.col("component").alias("apart"))
+                           F.col("component").alias("apart"), F.col("marks").alias("other_marks"))
+    differ = sum(F.bit_count(F.get("marks", F.lit(k)).bitwiseXOR(F.get("other_marks", F.lit(k)))) for k in range(MARK_WORDS))
+    close = (100 + percent) * (both - differ) >= 2 * percent * both
     mixed = grouped.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     rest = (grouped.where("tight").join(mixed.select("gram"), "gram", "left_semi").join(other, "gram")
-            .where(fits & (F.col("size") <= F.col("other")) & (F.col("component") != F.col("apart")))
+            .where(fits & close & (F.col("size") <= F.col("other")) & (F.col("component") != F.col("apart")))
             .select(F.least("row", "to").alias("a"), F.greatest("row", "to").alias("b")).distinct())
     rest = cut_lineage(rest)
     found = links.limit(0) if rest.isEmpty() else cut_lineage(matching_pairs(docs, rest, width, percent))

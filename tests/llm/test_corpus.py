@@ -57,7 +57,7 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicate_groups_match_all_pairs(docs, texts, nothing):
+def groups_by_all_pairs(texts):
     sets = {}
     for i, t in texts.items():
         words = WORD.findall((t or "").translate(LOWER))
@@ -69,11 +69,24 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, nothing):
             if both and 100 * both >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicate_groups_match_all_pairs(docs, texts, nothing):
     got = {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicate_groups(docs).collect()}
-    assert got == {i: (len(sets[i]), group[i]) for i in sets}
+    assert got == groups_by_all_pairs(texts)
     assert jaccard_join.near_duplicate_groups(nothing).count() == 0
 
 
+def test_copies_on_both_sides_of_the_bound(spark):
+    rng = random.Random(8)
+    texts = {i: edited(prose(1, 150), *rng.sample(range(150), i % 9)) for i in range(150)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = groups_by_all_pairs(texts)
+    assert 1 < len({component for _, component in want.values()}) < 100
+    assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicate_groups(table).collect()} == want
+
+
 @pytest.mark.parametrize("length", [40, 400])
 def test_repeated_strings_match_all_windows(docs, texts, nothing, length):
     raw = {i: (t or "").encode() for i, t in texts.items()}
