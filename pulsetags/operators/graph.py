@@ -15,6 +15,8 @@ from pulsetags.session import checkpoint_root
 
 # Rounds between lineage cuts in iterative loops.
 CHECKPOINT_EVERY = 4
+# Edges that one more partition is given for.
+EDGES_PER_PARTITION = 1 << 18
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -40,35 +42,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges each node into the first of itself and its neighbours in that
     order, and keeps only the edges between different merged nodes.  Each
     round removes a constant share of the nodes on average, whatever the
-    graph's diameter, so long chains take logarithmically many rounds.
+    graph's diameter, so long chains take logarithmically many rounds.  The
+    partitions of every round follow the number of edges, because a round's
+    cost on a small graph is the number of files that its exchanges write.
     """
     both = cut_lineage(undirected(edges))
+    parts = both.sparkSession.sparkContext.defaultParallelism + both.count() // EDGES_PER_PARTITION
+    both = both.coalesce(parts)
     nodes = both.select(F.col("src").alias("node")).distinct()
-    live = both.where(F.col("src") != F.col("dst")).distinct()
+    live = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct().coalesce(parts))
     steps = []
     while True:
         order = lambda name: F.xxhash64(F.lit(len(steps)), F.col(name))
         first = live.groupBy("src").agg(F.min(F.struct(order("dst").alias("o"), F.col("dst").alias("dst"))).alias("m"))
         step = cut_lineage(first.select("src", F.when(F.col("m.o") < order("src"), F.col("m.dst"))
-                                        .otherwise(F.col("src")).alias("to")))
+                                        .otherwise(F.col("src")).alias("to")).coalesce(parts))
         if step.isEmpty():
             break
         steps.append(step)
         ends = step.select(F.col("src").alias("dst"), F.col("to").alias("dst_to"))
-        live = (live.join(step, "src").join(ends, "dst").where(F.col("to") != F.col("dst_to"))
-                .select(F.col("to").alias("src"), F.col("dst_to").alias("dst")).distinct())
-        if len(steps) % CHECKPOINT_EVERY == 0:
-            live = cut_lineage(live)
+        live = cut_lineage(live.join(step, "src").coalesce(parts).join(ends, "dst").where(F.col("to") != F.col("dst_to"))
+                           .select(F.col("to").alias("src"), F.col("dst_to").alias("dst")).coalesce(parts)
+                           .distinct().coalesce(parts))
     # Each step maps the nodes that were left to fewer ones; follow them from the last to the first.
     last = nodes.select(F.col("node").alias("src"), F.col("node").alias("end")).limit(0)
     for done, step in enumerate(reversed(steps), 1):
-        last = step.join(last.withColumnRenamed("src", "to"), "to", "left").select("src", F.coalesce("end", "to").alias("end"))
+        last = step.join(last.withColumnRenamed("src", "to"), "to", "left").select(
+            "src", F.coalesce("end", "to").alias("end")).coalesce(parts)
         if done % CHECKPOINT_EVERY == 0:
             last = cut_lineage(last)
     merged = cut_lineage(nodes.join(last.withColumnRenamed("src", "node"), "node", "left")
-                         .select("node", F.coalesce("end", "node").alias("end")))
+                         .select("node", F.coalesce("end", "node").alias("end")).coalesce(parts))
     labels = merged.groupBy("end").agg(F.min("node").alias("component"))
-    return merged.join(labels, "end").select("node", "component")
+    return merged.join(labels, "end").select("node", "component").coalesce(parts)
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
