@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsetags.functions.lookup import DictionaryTooLarge, MapLookup
+from pulsetags.functions.once import computed_once
 from pulsetags.functions.text import clean_tokens
 
 
@@ -45,7 +46,7 @@ class TopicDictionary:
 
     def assign(self, df: DataFrame, line: str = "line", out: str = "topic") -> DataFrame:
         """Add ``out``; null when the line holds no dictionary tag."""
-        return df.withColumn(out, self.topic_of(F.col(line)))
+        return df.withColumn(out, computed_once(self.topic_of(F.col(line))))
 
 
 def assign_topic_by_join(lines: DataFrame, key: str, line: str, topic_tags: DataFrame) -> DataFrame:

@@ -54,18 +54,13 @@ def relay_line_rows(lines: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan yields fewer partitions.
+    """Deal a batch input to as many tasks as the session setting ``pulsetags.scoringPartitions`` names.
 
-    A small table stored as one row group reads as a single partition, which
-    would leave the per-line scoring on one core; large inputs already have
-    more partitions than cores and are left alone (no extra shuffle).
+    For tables in few row groups, whose scan would keep the per-line scoring
+    on few cores.  Without the setting, lines are scored where they are read.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    parts = df.sparkSession.conf.get("pulsetags.scoringPartitions", None)
+    return df if df.isStreaming or not parts else df.repartition(int(parts))
 
 
 def scored_topic_lines(posts: DataFrame, dictionary: TopicDictionary, sc: SentimentScorer,

@@ -13,7 +13,8 @@ the first matching reason:
 
 The value is parsed once into a VARIANT; every member is then read with its
 JSON type checked, so ``"7"`` is not the number 7 and ``5`` is not the text
-"5".  Members that are missing, null or of the wrong type become null.
+"5".  Members that are missing, null or of the wrong type become null; of a
+repeated member, the last counts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsetags.functions.once import computed_once
+
 REJECT_REASONS = ["malformed", "not_object", "notice", "missing_text", "null_text", "non_string_text"]
 
 # Feed time stamps look like 'Mon Mar 02 20:19:37 +0000 2026'; the weekday is
@@ -51,8 +54,19 @@ def typed_member(v: Column, path: str, kind: str) -> Column:
 
 
 def classify(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_v`` (the parsed VARIANT) and ``reason`` (null for usable posts)."""
-    parsed = messages.withColumn("_v", F.try_parse_json(F.col(value)))
+    """Add ``_v`` (the parsed VARIANT) and ``reason`` (null for usable posts).
+
+    Spark's parser stops at the end of the first JSON value.  Each message is
+    therefore parsed as the first element of an array whose second element is
+    the message's hash: where the hash is not found there, the message is cut
+    off or goes on after its value.  This turns on the session setting that
+    accepts repeated members.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    code = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(","), code.cast("string"), F.lit("]")))
+    parsed = messages.withColumn("_v", computed_once(pair)).withColumn("_v", F.when(
+        F.try_variant_get("_v", "$[1]", "bigint") == code, F.try_variant_get("_v", "$[0]", "variant")))
     v = F.col("_v")
     top = _json_type(v)
     text_node = F.try_variant_get(v, "$.text", "variant")

@@ -83,22 +83,24 @@ class SnapshotStore:
     same rows again) and marks it complete only after the data is written;
     ``read`` returns the complete snapshot with the highest key, or an empty
     result with the given schema before the first write.  Reading has no
-    side effects.
+    side effects.  ``one_file`` suits results of bounded size; a table that
+    grows with the data keeps its partitions.
     """
 
     required = True
     MARKER = "_COMPLETE"
 
-    def __init__(self, path: str, schema: str):
+    def __init__(self, path: str, schema: str, one_file: bool = True):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.one_file = one_file
 
     def _dir(self, key: int) -> str:
         return f"{self.path}/batch={key:020d}"
 
     def write(self, df: DataFrame, key: int) -> None:
         target = self._dir(key)
-        df.coalesce(1).write.mode("overwrite").parquet(target)
+        (df.coalesce(1) if self.one_file else df).write.mode("overwrite").parquet(target)
         df.sparkSession.createDataFrame([(key,)], "key long").coalesce(1).write.mode("overwrite").json(
             f"{target}/{self.MARKER}")
 

@@ -24,8 +24,8 @@ class MergedTotals:
     SCHEMA = "hashtag string, mentions bigint, last_seen timestamp"
 
     def __init__(self, path: str, compact_every: int = COMPACT_EVERY):
-        self.deltas = SnapshotStore(f"{path}/delta", self.SCHEMA)
-        self.bases = SnapshotStore(f"{path}/base", self.SCHEMA)
+        self.deltas = SnapshotStore(f"{path}/delta", self.SCHEMA, one_file=False)
+        self.bases = SnapshotStore(f"{path}/base", self.SCHEMA, one_file=False)
         self.compact_every = compact_every
 
     @staticmethod

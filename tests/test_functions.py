@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pulsetags.functions.sentiment import SentimentScorer, score_by_join
 from pulsetags.functions.text import python_list_literal, round_half_even, split_lines, tokenize
 from pulsetags.operators.aggregates import count_by, topic_totals, watched_occurrences
+from pulsetags.operators.sessions import sessionize
 from pulsetags.operators.topics import TopicDictionary, topic_dictionary, topic_vocabulary
 from pulsetags.sources.feed import ingest
 
@@ -130,3 +131,25 @@ def test_topic_totals_equal_join_of_sums_and_counts(spark):
     sums = df.groupBy("topic").agg(F.sum("polarity").cast("bigint").alias("polarity_sum"))
     counts = df.groupBy("topic").agg(F.count(F.lit(1)).alias("mentions"))
     assert sorted(totals.collect()) == sorted(sums.join(counts, "topic").collect())
+
+
+def test_feed_accepts_whole_json_values_only(spark):
+    # Messages made up for this test.
+    reasons = {'{"text":"a"}': None, ' {"text":"a"} ': None, '{"text":"a","text":"b"}': None, '{"text":"a"} junk': "malformed",
+               '{"text":"a"}{"text":"b"}': "malformed", '{"text":"a"},{"text":"b"}': "malformed", '{"text":"a"},1] junk': "malformed",
+               "": "malformed", "1],[2": "malformed", "[1]": "not_object", "null": "not_object", '{"text":null}': "null_text"}
+    rows = spark.createDataFrame(list(enumerate(reasons)), "arrival_seq long, value string").withColumn(
+        "received_at", F.current_timestamp())
+    posts, rejects = ingest(rows)
+    found = {r["value"]: r["reason"] for r in rejects.collect()}
+    assert found == {value: reason for value, reason in reasons.items() if reason}
+    assert sorted(r["text"] for r in posts.collect()) == ["a", "a", "b"]
+
+
+def test_sessions_cross_the_hour(spark):
+    minutes = {1: [0, 50, 70, 99, 129, 130, 300], 2: [59, 60, 60, 61], 3: [5]}
+    events = spark.createDataFrame([(k, m * 60) for k, found in minutes.items() for m in found], "user long, s long").select(
+        "user", F.timestamp_seconds("s").alias("at"))
+    got = {tuple(r) for r in sessionize(events, "user", "at", 1800).select(
+        "user", (F.unix_seconds("session_start") / 60).cast("int"), (F.unix_seconds("session_end") / 60).cast("int"), "posts").collect()}
+    assert got == {(1, 0, 0, 1), (1, 50, 99, 3), (1, 129, 130, 2), (1, 300, 300, 1), (2, 59, 61, 4), (3, 5, 5, 1)}
