@@ -28,8 +28,10 @@ BLOCK_ITEMS = 256
 RANK = 64
 # Words per passage when the space is fitted.
 PASSAGE = 64
-# Words in more than this share of passages say nothing about a match.
+# Words in more than this share of passages say little about a match; only items made mostly of them need them.
 COMMON_SHARE = 0.1
+# Least weight of a word, however common: an item that most texts hold must keep a vector.
+LEAST_WEIGHT = 0.1
 LEAST_COSINE = 0.5
 # Least share of an item's words, in order, that a leak repeats; with the answer present, a smaller one will do.
 LEAST_COMMON = 0.7
@@ -123,12 +125,15 @@ def fit_space(docs: DataFrame, items: list[np.ndarray]) -> tuple[np.ndarray, np.
 
     found = summed(docs, frequencies, (size + 1,))
     passages = max(float(found[-1]), 1.0)
-    informative = found[:-1] <= max(COMMON_SHARE * passages, 1)
-    vocabulary = vocabulary[informative]
-    weight = np.log((passages + 1) / (found[:-1][informative] + 1)).astype(np.float32)[:, None]
+    common = found[:-1] > max(COMMON_SHARE * passages, 1)
+    needed = ~common
+    for item in items:
+        own = np.searchsorted(vocabulary, item)
+        if 2 * common[own].sum() > len(own):
+            needed[own] = True
+    vocabulary = vocabulary[needed]
+    weight = np.maximum(np.log((passages + 1) / (found[:-1][needed] + 1)), LEAST_WEIGHT).astype(np.float32)[:, None]
     size = len(vocabulary)
-    if not size:
-        return vocabulary, np.zeros((0, RANK), np.float32)
     test = np.random.default_rng(0).standard_normal((size, RANK + 8)).astype(np.float32) * weight
 
     def sketch(batches):
@@ -178,7 +183,7 @@ def _search(docs: DataFrame, ids: list, items: list[np.ndarray], schema: str) ->
     lengths = np.array([len(item) for item in items])
     vectors = np.zeros((len(items), RANK), np.float32)
     for i, item in enumerate(items):
-        vectors[i] = space[_known(item, vocabulary)[1]].sum(axis=0) if len(vocabulary) else 0
+        vectors[i] = space[_known(item, vocabulary)[1]].sum(axis=0)
     norms = np.linalg.norm(vectors, axis=1)
     vectors /= np.maximum(norms, 1e-9)[:, None]
     # Items are compared with windows of about their own length.
@@ -189,8 +194,6 @@ def _search(docs: DataFrame, ids: list, items: list[np.ndarray], schema: str) ->
     def candidates(words, first):
         """(text, item, first word, window, cosine) of windows close to an item."""
         vocabulary, space, vectors, norms, _ = shared.value
-        if not len(vocabulary):
-            return
         at, term = _known(words, vocabulary)
         sums = np.zeros((len(at) + 1, RANK))
         np.cumsum(space[term], axis=0, dtype=np.float64, out=sums[1:])

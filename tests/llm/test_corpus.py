@@ -213,6 +213,16 @@ def test_leaks_are_found_exact_and_edited(spark, nothing):
     assert latent_search.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("rows", "holding"), [(60, 20), (3, 2)])
+def test_leaks_of_an_item_that_many_texts_hold(spark, rows, holding):
+    varied = lambda seed, n: " ".join(f"w{random.Random(seed * 1000 + k).randint(0, 3000)}" for k in range(n))
+    table = spark.createDataFrame([(i, varied(400 + i, 90) + (" " + varied(201, 40) if i < holding else "")) for i in range(rows)],
+                                  "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, varied(201, 40)), (2, varied(202, 25))], "item_id long, text string")
+    found = latent_search.find_leaks(table, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 1) for i in range(holding)]
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(30):
