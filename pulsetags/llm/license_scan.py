@@ -1,15 +1,16 @@
 """License notices in texts, by Dice coefficient over word bigrams.
 
 Texts and templates are normalised alike: lower case, letters and digits only.
-Every run of lines of a template's length is compared with it.  The Dice
-coefficient 2 * common / (a + b) bounds the sizes that can match, so a run is
-only compared with templates of fitting size, and only where it shares at
-least one bigram with some template.
+Windows of words slide over each text, wherever its lines end.  The Dice
+coefficient 2 * common / (a + b) bounds the sizes that can match a template.
+The best window begins and ends with a bigram of the template, so only these
+places are tried, and only where enough of them lie within one window.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,30 @@ TEMPLATES = {
     "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-ND": ["Licensed under CC BY-ND 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "CC0": ["Released under CC0 1.0 Universal.", "To the extent possible under law, the author has waived all copyright and "
+            "related or neighboring rights to this work."],
+    "LGPL": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation"],
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation"],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL-2.0": ["Licensed under the Eclipse Public License, Version 2.0.", "This program and the accompanying materials are "
+                "made available under the terms of the Eclipse Public License 2.0"],
+    "ISC": ["Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any "
+            "purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "All rights reserved": ["All rights reserved."],
 }
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -68,41 +93,58 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     """doc_id, license, dice, line: the best match of each license in each document that reaches ``least``.
 
     ``docs`` needs doc_id and text.  line is the line, from 0, on which the
-    match begins.  Ties go to the earlier line.  Null and empty texts match
-    nothing; repeated rows are reported again.
+    match begins.  A stretch counts for the license that it matches best; ties
+    go to the earlier place.  Null and empty texts match nothing; repeated
+    rows are reported again.
     """
     named = [(name, text) for name, texts in (templates or TEMPLATES).items() for text in texts]
     pairs, _, first, _ = _bigrams(pa.array([text.replace("\n", " ") for _, text in named], pa.string()))
-    known = [(name, Counter(pairs[a:b - 1].tolist()), int(b - a - 1)) for (name, _), a, b in zip(named, first, first[1:])]
-    vocabulary = np.unique(np.array([pair for _, grams, _ in known for pair in grams], np.uint64))
+    grams = [pairs[a:b - 1] for a, b in zip(first, first[1:])]
+    vocabulary = np.unique(np.concatenate(grams))
+    known = [(name, np.bincount(np.searchsorted(vocabulary, own), minlength=len(vocabulary)), len(own))
+             for (name, _), own in zip(named, grams) if len(own)]
     low, high = least / (2 - least), (2 - least) / least
 
-    def matches(pairs, line, offset):
-        """(license, dice, line) of one text, the best of each license."""
-        at = np.minimum(np.searchsorted(vocabulary, pairs), len(vocabulary) - 1)
-        hits = np.unique(line[:-1][vocabulary[at] == pairs])
-        best: dict[str, tuple[float, int]] = {}
-        for begin in hits.tolist():
-            a = int(np.searchsorted(line, begin))
-            ends = np.unique(np.searchsorted(line, line[a:a + int(high * max(n for _, _, n in known)) + 2], "right"))
-            for b in ends.tolist():
-                size = b - a - 1
-                grams = None
-                for name, wanted, n in known:
-                    if low * n <= size <= high * n:
-                        grams = grams or Counter(pairs[a:b - 1].tolist())
-                        dice = 2 * (grams & wanted).total() / (size + n)
-                        if dice >= least and dice > best.get(name, (0.0, 0))[0]:
-                            best[name] = (dice, begin - offset)
-        return [(name, dice, at) for name, (dice, at) in best.items()]
+    def windows(place, owner, term):
+        """(text, dice, first bigram, last bigram, license): the best window from each place that has one."""
+        for name, wanted, n in known:
+            mine = np.flatnonzero(wanted[term])
+            at, text, gram = place[mine], owner[mine], term[mine]
+            more, longest = max(ceil(low * n - 1e-9), 1) - 1, int(high * n + 1e-9)
+            count = max(len(at) - more, 0)
+            full = (at[more:] - at[:count] < longest) & (text[more:] == text[:count])
+            for i in np.flatnonzero(full).tolist():
+                end = np.searchsorted(at, at[i] + longest)
+                seen, common, best = Counter(), 0, (0.0, 0)
+                for t, last, g in zip(text[i:end].tolist(), at[i:end].tolist(), gram[i:end].tolist()):
+                    if t != text[i]:
+                        break
+                    seen[g] += 1
+                    common += seen[g] <= wanted[g]
+                    best = max(best, (2 * common / (last - int(at[i]) + 1 + n), -last))
+                if best[0] >= least:
+                    yield int(text[i]), best[0], int(at[i]), -best[1], name
+
+    def matches(pairs, first):
+        """(text, license, dice, first word), the best of each license in each text."""
+        term = np.minimum(np.searchsorted(vocabulary, pairs), len(vocabulary) - 1)
+        place = np.flatnonzero(vocabulary[term] == pairs)
+        owner = np.searchsorted(first, place, "right") - 1
+        inside = place + 1 < first[owner + 1]
+        place, owner = place[inside], owner[inside]
+        taken: dict[int, float] = {}
+        best: dict[tuple[int, str], tuple[float, int]] = {}
+        for text, dice, a, b, name in sorted(windows(place, owner, term[place]), key=lambda w: (-w[1], w[2])):
+            if all(taken.get(k, dice) <= dice for k in range(a, b + 1)):
+                taken |= {k: dice for k in range(a, b + 1)}
+                best.setdefault((text, name), (dice, a))
+        return [(text, name, dice, a) for (text, name), (dice, a) in sorted(best.items())]
 
     def scan(batches):
         for batch in batches:
             for part in chunks(batch, "text"):
                 pairs, line, first, offset = _bigrams(part.column("text"))
-                some = np.flatnonzero(np.isin(pairs, vocabulary))
-                rows = [(i, *match) for i in np.unique(np.searchsorted(first, some, "right") - 1).tolist()
-                        for match in matches(pairs[first[i]:first[i + 1] - 1], line[first[i]:first[i + 1]], offset[i])]
+                rows = [(text, name, dice, int(line[a] - offset[text])) for text, name, dice, a in matches(pairs, first)]
                 owner, name, dice, at = zip(*rows) if rows else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(name, pa.string()),

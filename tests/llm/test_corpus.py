@@ -243,6 +243,18 @@ def test_license_notices(spark, nothing):
     assert license_scan.find_licenses(nothing).count() == 0
 
 
+def test_license_notices_inside_longer_lines(spark):
+    around = lambda notice: f"{prose(1, 50)} {notice} {prose(2, 50)}"
+    docs = spark.createDataFrame(
+        [(1, around("All rights reserved.")), (2, around("This work is licensed\nunder the GNU General Public License, version 3.")),
+         (3, around("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.")),
+         (4, around("Released under the MIT License. All rights reserved.")), (5, "all rights"), (6, "reserved")],
+        "doc_id long, text string")
+    found = {(r["doc_id"], r["license"], r["dice"]) for r in license_scan.find_licenses(docs).collect()}
+    assert found == {(1, "All rights reserved", 1.0), (2, "GPL", 1.0), (3, "CC-BY-NC", 1.0), (4, "MIT", 1.0),
+                     (4, "All rights reserved", 1.0)}
+
+
 def test_main_text_leaves_the_frame_out(spark):
     frame = ('<html><head><title>T t</title><script>var a="<p>";</script></head><body><nav><ul><li><a href="/a">One</a></li>'
              '<li><a href="/b">Two</a></li></ul></nav><div class="ad">Buy now and here.</div>{}<footer>&copy; some site, all '
