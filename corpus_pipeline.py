@@ -15,6 +15,9 @@ from pulsetags.llm import decision_list, jaccard_join, latent_search, packing, s
 from pulsetags.session import fresh_dir
 from pulsetags.sources.tables import table_path
 
+# Bytes from which a repeated passage is cut: more than 50 words take up at least this much, short words included.
+PASSAGE_BYTES = 200
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base checks or the learned rules reject."""
@@ -28,8 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes or more that occur elsewhere too; drop documents of which nothing is left."""
-    cut = suffix_dedup.remove_repeats(docs).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    """Cut passages of over 50 words that occur elsewhere too; drop documents of which nothing is left."""
+    cut = suffix_dedup.remove_repeats(docs, PASSAGE_BYTES).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut.where("n_removed = 0 or n_removed < n_bytes").select(docs.columns)
