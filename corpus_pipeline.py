@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsetags.llm import decision_list, jaccard_join, latent_search, packing, suffix_dedup
@@ -19,15 +19,23 @@ from pulsetags.sources.tables import table_path
 PASSAGE_BYTES = 200
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows apart that share a doc_id or have none; in order of doc_id, rows without one last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("code"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base checks or the learned rules reject."""
     return decision_list.keep_good_documents(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every group of near-duplicates, the one with the smallest id."""
+    keyed = docs.withColumn("row_key", row_key(docs))
+    groups = jaccard_join.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = groups.where("component_id = doc_id").select(F.col("doc_id").alias("row_key"))
+    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return keyed.join(first, "row_key", "left_semi").withColumn("copy", copy).where("copy = 1").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +48,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = latent_search.find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("row_key", row_key(docs))
+    leaks = latent_search.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"),
+                                     spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
