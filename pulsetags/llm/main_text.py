@@ -4,7 +4,8 @@ A page is a sequence of tags and words.  Tags score negative; words score by
 the element they stand in, positive where labelled pages hold their content.
 One linear scan finds the contiguous stretch with the highest total.  The
 weights come from the pages that mark their content with an ``article``
-element: what stands inside it is content, the rest is not.
+element: what stands inside it is content, the rest is not.  Menus and other
+parts that are set aside anyway do not count, and links score as their block.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     for found in TOKEN.finditer(page):
         closing, tag, rest, text = found.group(2, 3, 4, 5)
         if text is not None:
-            element = next((name for name, _ in reversed(open_) if name not in INLINE or name == "a"), "")
+            element = next((name for name, _ in reversed(open_) if name not in INLINE), "body")
             yield element, text, any(aside for _, aside in open_), any(name == "article" for name, _ in open_)
         elif tag is not None:
             tag = tag.lower()
@@ -71,8 +72,8 @@ def element_weights(pages: DataFrame) -> dict[str, float]:
             inside, outside = Counter(), Counter()
             for page in batch.column("html").to_pylist():
                 if page and re.search(r"<article\b", page, re.I):
-                    for element, text, _, content in page_pieces(page):
-                        if element:
+                    for element, text, aside, content in page_pieces(page):
+                        if element and not aside:
                             (inside if content else outside)[element] += len(text.split())
             names = sorted({*inside, *outside})
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64())

@@ -268,3 +268,18 @@ def test_main_text_leaves_the_frame_out(spark):
     assert found[100] == "Head&line First bold words of text. More Second block here."
     assert found[0] == " ".join(f"{prose(0, 4)} {prose(50, 60)}".split())
     assert found[101] == found[102] == ""
+
+
+def test_main_text_keeps_links_and_lists_of_an_article(spark):
+    frame = '<html><body><nav><ul><li><a href="/a">One</a></li><li><a href="/b">Two</a></li></ul></nav>{}<footer>Some site</footer></body></html>'
+    listed = '<ul><li><a href="/x">first long link here</a></li><li>second plain entry</li></ul>'
+    linked = '<p><a href="/y">a link of six whole words</a></p>'
+    parts = ["<h1>Short head</h1>", "<p>Few words of introduction.</p>", f"<p>{prose(3, 30)}</p>"]
+    articles = [[extra, *parts] for extra in (listed, linked)] + [[*parts[:2], extra, parts[2]] for extra in (listed, linked)]
+    articles += [[*parts, extra] for extra in (listed, linked)]
+    pages = [(i, "u", frame.format(f"<article><p>{prose(i + 50, 60)}</p></article>")) for i in range(30)]
+    pages += [(100 + i, "u", frame.format(f"<article>{''.join(article)}</article>")) for i, article in enumerate(articles)]
+    found = {r["page_id"]: r["text"] for r in main_text.extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i, article in enumerate(articles):
+        assert found[100 + i] == " ".join(re.sub("<[^>]*>", " ", " ".join(article)).split())
