@@ -46,14 +46,15 @@ RELATION = "slice bigint, langs array<string>, sizes array<bigint>, words binary
 
 
 def pack(values: np.ndarray | bytes) -> bytes:
-    """Compressed bytes, behind their original size."""
-    raw = values if isinstance(values, bytes) else values.tobytes()
+    """Compressed bytes, behind their original size; numbers are laid out byte by byte, which compresses better."""
+    raw = values if isinstance(values, bytes) else values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def unpack(packed: bytes, kind: str = "u1") -> np.ndarray:
     """The values that :func:`pack` was given."""
-    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True), kind)
+    raw = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
 def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lang: np.ndarray, langs: pa.Array) -> np.ndarray:
@@ -129,6 +130,34 @@ class Slice:
             self.codes.append(distinct)
 
 
+    def shortened(self) -> tuple:
+        """words, lang_of, places and totals of what is still needed.
+
+        That is all that frequent phrases of the last length cover, and one
+        occurrence of each shorter phrase that this slice is to write out.
+        """
+        kept = np.zeros(len(self.places), dtype=bool)
+        for length, totals in enumerate(self.totals, 1):
+            at, number = self.starting[length - 1], self.number[length - 1]
+            if length == len(self.totals):
+                chosen = at[totals[number] != 0]
+            else:
+                first = np.unique(number, return_index=True)[1]
+                chosen = at[first[totals < 0]] if length > 1 else at[:0]
+            for k in range(length):
+                kept[chosen + k] = True
+        new = np.r_[True, np.diff(np.flatnonzero(kept)) > 1] if kept.any() else np.zeros(0, dtype=bool)
+        used, number = np.unique(self.places[kept], return_inverse=True)
+        raw = self.text.tobytes()
+        words = b" ".join([raw[self.starts[w]:self.ends[w]] for w in (used - 1).tolist()])
+        row = {"langs": self.langs, "words": pack(words), "lang_of": pack(self.lang_of[used - 1]),
+               "places": pack(np.insert(number + 1, np.flatnonzero(new)[1:], 0).astype(np.int32)), "totals": []}
+        for codes, totals in zip(self.codes, self.totals):
+            now = Slice(row, 1).codes[-1] if len(used) else codes[:0]
+            row["totals"].append([pack(totals[np.searchsorted(codes, now)])])
+        return row["words"], row["lang_of"], row["places"], row["totals"]
+
+
 def _slices(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[int, Slice]]:
     for batch in batches:
         for row in batch.to_pylist():
@@ -148,8 +177,8 @@ def with_totals(relation: DataFrame, least: int, blocks: int) -> DataFrame:
             parts = list(equal_runs(codes // share))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b for b, _ in parts], pa.int64()), pa.array([name] * len(parts), pa.int64()),
-                 pa.array([codes[s].tobytes() for _, s in parts], pa.binary()),
-                 pa.array([times[s].astype(np.int32).tobytes() for _, s in parts], pa.binary())],
+                 pa.array([pack(codes[s]) for _, s in parts], pa.binary()),
+                 pa.array([pack(times[s].astype(np.int32)) for _, s in parts], pa.binary())],
                 ["block", "slice", "codes", "times"])
 
     def add(batches):
@@ -165,14 +194,15 @@ def with_totals(relation: DataFrame, least: int, blocks: int) -> DataFrame:
             yield answer(current, held)
 
     def answer(block, held):
-        codes = np.concatenate([np.frombuffer(c, np.uint64) for _, c, _ in held])
-        times = np.concatenate([np.frombuffer(t, np.int32) for _, _, t in held]).astype(np.int64)
+        parts = [unpack(c, np.uint64) for _, c, _ in held]
+        codes = np.concatenate(parts)
+        times = np.concatenate([unpack(t, np.int32) for _, _, t in held]).astype(np.int64)
         order = np.argsort(codes, kind="stable")
         new = np.r_[True, codes[order[1:]] != codes[order[:-1]]]
         total = np.add.reduceat(times[order], np.flatnonzero(new))[np.cumsum(new) - 1]
         total[total < least] = 0
         times[order] = np.where(new, -total, total)
-        ends = np.cumsum([len(c) // 8 for _, c, _ in held])
+        ends = np.cumsum([len(c) for c in parts])
         return pa.RecordBatch.from_arrays(
             [pa.array([name for name, _, _ in held], pa.int64()), pa.array([block] * len(held), pa.int64()),
              pa.array([pack(t) for t in np.split(times, ends[:-1])], pa.binary())], ["slice", "block", "totals"])
@@ -182,7 +212,18 @@ def with_totals(relation: DataFrame, least: int, blocks: int) -> DataFrame:
                .mapInArrow(add, "slice bigint, block bigint, totals binary"))
     found = answers.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("block", "totals"))).alias("found"))
     more = F.coalesce(F.col("found.totals"), F.array().cast("array<binary>"))
-    return relation.join(found, "slice", "left").withColumn("totals", F.concat("totals", F.array(more))).drop("found")
+    told = relation.join(found, "slice", "left").select("slice", "langs", "words", "lang_of", "places", F.concat("totals", F.array(more)).alias("totals"))
+
+    def shorten(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = Slice(row, least).shortened()
+                if len(unpack(own[2])):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row["slice"]]), pa.array([row["langs"]], pa.list_(pa.string())), *(pa.array([x]) for x in own[:3]),
+                         pa.array([own[3]], pa.list_(pa.list_(pa.binary())))], ["slice", "langs", "words", "lang_of", "places", "totals"])
+
+    return told.mapInArrow(shorten, told.schema)
 
 
 def written_phrases(relation: DataFrame, least: int) -> DataFrame:
