@@ -14,6 +14,7 @@ whatever the dictionary size.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,14 @@ def string_set(values) -> Column:
     return F.array(*[F.lit(v) for v in sorted(set(values))]).cast("array<string>")
 
 
+def is_member(values) -> Callable[[Column], Column]:
+    """A test whether a string is one of ``values``; its cost does not grow with their number."""
+    values = sorted({v for v in values if v is not None})
+    if len(values) <= KEYS_PER_BUCKET:
+        return lambda key: F.array_contains(string_set(values), key)
+    return MapLookup(dict.fromkeys(values, 1), "int").contains
+
+
 def bucket_count(entries: int) -> int:
     """Number of hash buckets for a dictionary of ``entries`` keys."""
     return 1 if entries <= 16 else max(1, entries // KEYS_PER_BUCKET)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsetags.functions.text import python_list_literal, round_half_even, text_tokens
-from pulsetags.functions.lookup import string_set
+from pulsetags.functions.lookup import is_member
 
 
 def watched_occurrences(df: DataFrame, watched, text: str = "text", keep=()) -> DataFrame:
@@ -21,16 +21,13 @@ def watched_occurrences(df: DataFrame, watched, text: str = "text", keep=()) ->
     ``hashtag`` is the lower-cased tag.  Only matching tokens are exploded, so
     the row count grows with matches, not with all words.
     """
-    tags = string_set(watched)
-    matches = F.filter(F.transform(text_tokens(F.col(text)), lambda t: F.lower(t)),
-                       lambda t: F.array_contains(tags, t))
+    matches = F.filter(F.transform(text_tokens(F.col(text)), lambda t: F.lower(t)), is_member(watched))
     return df.select(*keep, F.explode(matches).alias("hashtag"))
 
 
 def exact_occurrences(df: DataFrame, tags, text: str = "text", keep=()) -> DataFrame:
     """Token occurrences equal to a tag exactly as written (case-sensitive)."""
-    tagset = string_set(tags)
-    matches = F.filter(text_tokens(F.col(text)), lambda t: F.array_contains(tagset, t))
+    matches = F.filter(text_tokens(F.col(text)), is_member(tags))
     return df.select(*keep, F.explode(matches).alias("hashtag"))
 
 

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsetags.functions.lookup import collect_bounded
+from pulsetags.functions.lookup import collect_bounded, is_member
 from pulsetags.functions.text import split_lines
 
 # The location box the feed subscription declares: west, south, east, north.
@@ -34,6 +34,10 @@ def tracked_terms(topic_tags: DataFrame) -> list[str]:
     return watched_tags(topic_tags, "tag")
 
 
+# A hashtag up to where a mention of it may end, in lower-cased text.
+HASHTAG = "#[a-z0-9_]+"
+
+
 def tracked_pattern(terms) -> str:
     """Regex matching any term followed by the end or a non-word ASCII character."""
     alternatives = "|".join(re.escape(t) for t in sorted(set(terms), key=lambda t: (-len(t), t)))
@@ -44,12 +48,16 @@ def mentions_any(text: Column, terms) -> Column:
     """True when the lower-cased text holds some term as a whole word on the right.
 
     What precedes the term does not matter, so ``go#hawks`` tracks ``#hawks``
-    while ``#hawks24`` does not.  No terms means nothing is tracked.
+    while ``#hawks24`` does not.  No terms means nothing is tracked.  Plain
+    hashtags are looked up as they stand in the text, however many are
+    tracked; only other terms are searched for one by one.
     """
-    terms = list(terms)
-    if not terms:
-        return F.lit(False)
-    return F.lower(text).rlike(tracked_pattern(terms))
+    tags = {t for t in terms if re.fullmatch(HASHTAG, t)}
+    others = set(terms) - tags
+    found = F.lit(False)
+    if tags:
+        found = F.exists(F.regexp_extract_all(F.lower(text), F.lit(HASHTAG), F.lit(0)), is_member(tags))
+    return found | F.lower(text).rlike(tracked_pattern(others)) if others else found
 
 
 def filter_tracked(df: DataFrame, terms, text: str = "text") -> DataFrame:

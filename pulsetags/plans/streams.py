@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsetags.operators.aggregates import ranked_top_k
-from pulsetags.plans.common import scorer, topics, watchlist_tags
+from pulsetags.operators.filters import filter_language, filter_tracked
+from pulsetags.plans.common import archive, scorer, topics, watchlist_tags
+from pulsetags.plans.feed import feed_ingest
 from pulsetags.session import fresh_dir
-from pulsetags.sources.tables import read_stream
+from pulsetags.sources.tables import read_lines, read_stream
 from pulsetags.streaming import jobs
-from pulsetags.streaming.sinks import ConsoleSink, DashboardSink, SnapshotStore, publisher
+from pulsetags.streaming.sinks import ConsoleSink, DashboardSink, HeldPayloads, SnapshotStore, post_form, publisher
 from pulsetags.streaming.totals import MergedTotals
 from pulsetags.operators.windows import bucket_start
 
 TRENDING_SCHEMA = "hashtag string, mentions bigint"
 SENTIMENT_SCHEMA = "topic string, avg_sentiment double"
+# Stretches of arrival time that the archive is replayed in.
+ARRIVAL_BATCHES = 16
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -35,64 +39,122 @@ def stream_source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
-def store_sink(store: SnapshotStore):
-    def write(df: DataFrame, batch_id: int, batch_time: str) -> None:
-        store.write(df, batch_id)
-    return write
-
-
-def run_trending(spark: SparkSession, source: str, watched, run_dir: str, available_now: bool = True,
-                 dashboard_url: str | None = None, transport=None, console: bool = False,
-                 max_files_per_trigger: int | None = None):
-    """Start query A on a relay-line stream; returns (query, snapshot store)."""
-    store = SnapshotStore(f"{run_dir}/snapshots", TRENDING_SCHEMA)
-    sinks = [store_sink(store)]
-    if console:
-        sinks.insert(0, ConsoleSink())
-    if dashboard_url:
-        kw = {"transport": transport} if transport else {}
-        sinks.append(DashboardSink(dashboard_url, "hashtag", "mentions", "bigint", **kw))
-    lines = read_stream(spark, source, "relay_lines", max_files_per_trigger)
-    state = jobs.trending_state(lines, watched)
-    q = jobs.start(state, f"{run_dir}/checkpoint", publisher(sinks, prepare=jobs.trending_result),
-                   trigger=jobs.TRENDING_TRIGGER, available_now=available_now)
-    return q, store
+class StoreSink:
+    """Keeps every batch's result in a snapshot store; a failure fails the batch, so the stream tries it again."""
+
+    required = True
+
+    def __init__(self, store: SnapshotStore):
+        self.store = store
+
+    def __call__(self, df: DataFrame, batch_id: int, batch_time: str) -> None:
+        self.store.write(df, batch_id)
+
+
+def run_trending(spark: SparkSession, source: str | DataFrame, watched, run_dir: str, available_now: bool = True,
+                 dashboard: DashboardSink | None = None, console: bool = False, max_files_per_trigger: int | None = None):
+    """Start query A on relayed lines, a path or a stream of them; returns (query, snapshot store)."""
+    return _run(spark, source, run_dir, TRENDING_SCHEMA, lambda lines: jobs.trending_state(lines, watched), jobs.trending_result,
+                jobs.TRENDING_TRIGGER, available_now, dashboard, console, max_files_per_trigger)
+
 
+def run_sentiment(spark: SparkSession, source: str | DataFrame, dictionary, sc, run_dir: str, available_now: bool = True,
+                  dashboard: DashboardSink | None = None, console: bool = False, max_files_per_trigger: int | None = None):
+    """Start query B on relayed lines, a path or a stream of them; returns (query, snapshot store)."""
+    return _run(spark, source, run_dir, SENTIMENT_SCHEMA, lambda lines: jobs.topic_state(lines, dictionary, sc),
+                jobs.sentiment_result, jobs.SENTIMENT_TRIGGER, available_now, dashboard, console, max_files_per_trigger)
 
-def run_sentiment(spark: SparkSession, source: str, dictionary, sc, run_dir: str, available_now: bool = True,
-                  dashboard_url: str | None = None, transport=None, console: bool = False,
-                  max_files_per_trigger: int | None = None):
-    """Start query B on a relay-line stream; returns (query, snapshot store)."""
-    store = SnapshotStore(f"{run_dir}/snapshots", SENTIMENT_SCHEMA)
-    sinks = [store_sink(store)]
-    if console:
-        sinks.insert(0, ConsoleSink())
-    if dashboard_url:
-        kw = {"transport": transport} if transport else {}
-        sinks.append(DashboardSink(dashboard_url, "topic", "avg_sentiment", "double", **kw))
-    lines = read_stream(spark, source, "relay_lines", max_files_per_trigger)
-    state = jobs.topic_state(lines, dictionary, sc)
-    q = jobs.start(state, f"{run_dir}/checkpoint", publisher(sinks, prepare=jobs.sentiment_result),
-                   trigger=jobs.SENTIMENT_TRIGGER, available_now=available_now)
+
+def _run(spark, source, run_dir, schema, state, result, trigger, available_now, dashboard, console, max_files):
+    """Publish a job's whole result after every batch: stored first, then printed and sent."""
+    store = SnapshotStore(f"{run_dir}/snapshots", schema)
+    sinks = [StoreSink(store), *([ConsoleSink()] if console else []), *([dashboard] if dashboard else [])]
+    lines = read_stream(spark, source, "relay_lines", max_files) if isinstance(source, str) else source
+    q = jobs.start(state(lines), f"{run_dir}/checkpoint", publisher(sinks, prepare=result), trigger=trigger, available_now=available_now)
     return q, store
 
 
+def dashboard_memory(spark: SparkSession) -> tuple[str, HeldPayloads]:
+    """The dashboard's address and what it holds.
+
+    Results go to the endpoint that the session setting ``pulsetags.dashboardUrl``
+    names.  Without one they stay in this process, as the dashboard would hold them.
+    """
+    url = spark.conf.get("pulsetags.dashboardUrl", None)
+    return url or "dashboard:", HeldPayloads(post_form if url else None)
+
+
+def trending_dashboard(url: str, transport) -> DashboardSink:
+    return DashboardSink(f"{url}/trending", "hashtag", "mentions", "bigint", transport)
+
+
+def sentiment_dashboard(url: str, transport) -> DashboardSink:
+    return DashboardSink(f"{url}/sentiment", "topic", "avg_sentiment", "double", transport)
+
+
 def trending_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query A as a checkpointed stream over relay_lines: the final published top ten."""
+    """Query A as a checkpointed stream over relay_lines, published to all sinks: the final top ten."""
     q, store = run_trending(spark, stream_source(data_dir, "relay_lines"), watchlist_tags(spark, data_dir),
-                            fresh_dir(spark, "trending_stream"))
+                            fresh_dir(spark, "trending_stream"), dashboard=trending_dashboard(*dashboard_memory(spark)), console=True)
     q.awaitTermination()
     return store.read(spark)
 
 
 def topic_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query B as a checkpointed stream over relay_lines: the final per-topic means."""
-    q, store = run_sentiment(spark, stream_source(data_dir, "relay_lines"), topics(spark, data_dir),
-                             scorer(spark, data_dir), fresh_dir(spark, "sentiment_stream"))
+    """Query B as a checkpointed stream over relay_lines, published to all sinks: the final per-topic means."""
+    q, store = run_sentiment(spark, stream_source(data_dir, "relay_lines"), topics(spark, data_dir), scorer(spark, data_dir),
+                             fresh_dir(spark, "sentiment_stream"), dashboard=sentiment_dashboard(*dashboard_memory(spark)), console=True)
     q.awaitTermination()
     return store.read(spark)
 
 
+def run_dashboards(spark: SparkSession, source: str, watched, dictionary, sc, run_dir: str, url: str, board: HeldPayloads,
+                   max_files_per_trigger: int | None = None) -> dict[str, dict]:
+    """Run both jobs at once over all relayed lines there are; gives the fields that the dashboard holds of each.
+
+    Each job has its own checkpoint and store below ``run_dir``.  A job that
+    finds no new input after a restart shows its stored result again.
+    """
+    views = {"trending": trending_dashboard(url, board), "sentiment": sentiment_dashboard(url, board)}
+    options = {"console": True, "max_files_per_trigger": max_files_per_trigger}
+    running = {"trending": run_trending(spark, source, watched, f"{run_dir}/trending", dashboard=views["trending"], **options)}
+    try:
+        running["sentiment"] = run_sentiment(spark, source, dictionary, sc, f"{run_dir}/sentiment", dashboard=views["sentiment"], **options)
+        for query, _ in running.values():
+            query.awaitTermination()
+    finally:
+        for query, _ in running.values():
+            query.stop()
+    return {job: board.held.get(view.url) or view.payload(running[job][1].read(spark)) for job, view in views.items()}
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """job, label_field, data_field: what the dashboard shows after both jobs ran together over relay_lines."""
+    held = run_dashboards(spark, stream_source(data_dir, "relay_lines"), watchlist_tags(spark, data_dir), topics(spark, data_dir),
+                          scorer(spark, data_dir), fresh_dir(spark, "live_dashboard"), *dashboard_memory(spark))
+    return spark.createDataFrame([(job, fields["label"], fields["data"]) for job, fields in held.items()],
+                                 "job string, label_field string, data_field string")
+
+
+def subscribed_posts(posts: DataFrame, watched, tracked) -> dict[str, DataFrame]:
+    """The posts that each job subscribes to: English ones with a watched tag, and those of any language with a topic's tag."""
+    return {"trending": filter_tracked(filter_language(posts, ["en"]), watched), "sentiment": filter_tracked(posts, tracked)}
+
+
+def feed_text_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """job, line: the feed's posts forwarded to each job as newline-delimited text, as the job reads them back."""
+    run_dir = fresh_dir(spark, "text_relay")
+    subscribed = subscribed_posts(feed_ingest(spark, data_dir), watchlist_tags(spark, data_dir), topics(spark, data_dir).tags)
+    received = []
+    for job, posts in subscribed.items():
+        posts.select("text").write.text(f"{run_dir}/text/{job}")
+        jobs.start(read_lines(spark, f"{run_dir}/text/{job}"), f"{run_dir}/checkpoint/{job}", output_mode="append", available_now=True,
+                   sink_path=f"{run_dir}/lines/{job}").awaitTermination()
+        lines = spark.read.schema("line string").parquet(f"{run_dir}/lines/{job}")
+        received.append(lines.select(F.lit(job).alias("job"), "line"))
+    return received[0].unionByName(received[1])
+
+
 def latest_snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """hashtag, mentions, batch_start: the newest stored trending snapshot.
 
@@ -147,7 +209,7 @@ def dedup_topic_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFram
     messages = read_stream(spark, stream_source(data_dir, "feed_messages"), "feed_messages")
     state = jobs.dedup_topic_state(messages, topics(spark, data_dir), scorer(spark, data_dir))
     q = jobs.start(state, f"{run_dir}/checkpoint",
-                   publisher([store_sink(store)], prepare=lambda s: jobs.sentiment_result(s, with_mentions=True)),
+                   publisher([StoreSink(store)], prepare=lambda s: jobs.sentiment_result(s, with_mentions=True)),
                    available_now=True)
     q.awaitTermination()
     return store.read(spark)
@@ -167,13 +229,42 @@ def hashtag_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read(spark)
 
 
+def replay_by_arrival(posts: DataFrame, folder: str, batches: int) -> None:
+    """Write posts (created_at, received_at, text) as ``batches`` files in order of arrival, for a file stream to follow.
+
+    A last file holds one empty post, written long after all others; it
+    brings the watermark past every window, so that the last ones close.
+    """
+    first, last, written = posts.agg(F.min("received_at"), F.max("received_at"), F.max("created_at")).first()
+    if first is None:
+        posts.coalesce(1).write.mode("append").parquet(folder)
+        return
+    start, span = F.unix_micros(F.lit(first)), F.unix_micros(F.lit(last)) - F.unix_micros(F.lit(first)) + 1
+    slices = posts.withColumn("slice", F.floor((F.unix_micros("received_at") - start) * batches / span).cast("int"))
+    slices.repartition("slice").write.partitionBy("slice").parquet(f"{folder}-slices")
+    stored = posts.sparkSession.read.schema(slices.schema).parquet(f"{folder}-slices")
+    for k in range(batches):
+        stored.where(F.col("slice") == k).drop("slice").coalesce(1).write.mode("append").parquet(folder)
+    closing = posts.sparkSession.range(1).select((F.lit(written) + F.expr("INTERVAL 1 DAY")).alias("created_at"),
+                                                 F.lit(last).alias("received_at"), F.lit("").alias("text"))
+    closing.coalesce(1).write.mode("append").parquet(folder)
+
+
+def watermarked_windows(posts: DataFrame, watched, run_dir: str, batches: int = ARRIVAL_BATCHES) -> DataFrame:
+    """Hourly counts by event time of posts as they arrive, in ``batches`` equal stretches of time.
+
+    The watermark trails the newest post by ten minutes.  A post no longer
+    counts once the watermark had passed its window before the last batch.
+    """
+    spark = posts.sparkSession
+    replay_by_arrival(posts.select("created_at", "received_at", "text"), f"{run_dir}/arrivals", batches)
+    arriving = (spark.readStream.schema("created_at timestamp, received_at timestamp, text string")
+                .option("maxFilesPerTrigger", "1").parquet(f"{run_dir}/arrivals"))
+    jobs.start(jobs.windowed_counts(arriving.select("created_at", "text"), watched), f"{run_dir}/checkpoint", output_mode="append",
+               available_now=True, sink_path=f"{run_dir}/out").awaitTermination()
+    return spark.read.schema("window_start timestamp, window_end timestamp, hashtag string, mentions bigint").parquet(f"{run_dir}/out")
+
+
 def watermarked_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """window_start, window_end, hashtag, mentions: hourly event-time counts, late posts dropped."""
-    run_dir = fresh_dir(spark, "watermarked_windows")
-    posts = read_stream(spark, stream_source(data_dir, "post_archive"), "post_archive")
-    counts = jobs.windowed_counts(posts.select("created_at", "text"), watchlist_tags(spark, data_dir))
-    q = jobs.start(counts, f"{run_dir}/checkpoint", output_mode="append", available_now=True,
-                   sink_path=f"{run_dir}/out")
-    q.awaitTermination()
-    return spark.read.schema("window_start timestamp, window_end timestamp, hashtag string, mentions bigint") \
-        .parquet(f"{run_dir}/out")
+    """window_start, window_end, hashtag, mentions: hourly event-time counts of the archive as it arrived, late posts dropped."""
+    return watermarked_windows(archive(spark, data_dir), watchlist_tags(spark, data_dir), fresh_dir(spark, "watermarked_windows"))

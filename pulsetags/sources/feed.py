@@ -115,6 +115,13 @@ def ingest(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return posts, rejects
 
 
+def withdrawals(messages: DataFrame) -> DataFrame:
+    """post_id, first_notice: posts that delete notices name, and when the first notice of each arrived."""
+    named = classify(messages).where(F.col("reason") == "notice").select(
+        typed_member(F.col("_v"), "$.delete.status.id", "bigint").alias("post_id"), "received_at")
+    return named.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(F.min("received_at").alias("first_notice"))
+
+
 def parse_posts(messages: DataFrame) -> DataFrame:
     """Usable posts of a message table or stream (see :func:`ingest`)."""
     return ingest(messages)[0]

@@ -92,3 +92,14 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, stream: bool = True) -> DataFrame:
+    """``line``: the lines of newline-delimited UTF-8 text files, as a stream or as a table.
+
+    CR LF, a lone CR and a lone LF each end a line; nothing follows the last one.
+    """
+    reader = spark.readStream if stream else spark.read
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).withColumnRenamed("value", "line")

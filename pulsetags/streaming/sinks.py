@@ -11,9 +11,11 @@ replace the previous one.
 from __future__ import annotations
 
 import logging
+import sys
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ log = logging.getLogger("pulsetags.streaming")
 class ConsoleSink:
     """Prints a banner with the batch time, then the rows (or preformatted lines)."""
 
-    def __init__(self, line_column: str | None = None, printer: Callable[[str], None] = print):
+    def __init__(self, line_column: str | None = None, printer: Callable[[str], None] = partial(print, file=sys.stderr)):
         self.line_column = line_column
         self.printer = printer
 
@@ -98,9 +100,12 @@ class SnapshotStore:
     def _dir(self, key: int) -> str:
         return f"{self.path}/batch={key:020d}"
 
-    def write(self, df: DataFrame, key: int) -> None:
+    def write(self, df: DataFrame, key: int, unless_empty: bool = False) -> None:
+        """Store a snapshot; with ``unless_empty``, one without rows does not count as written."""
         target = self._dir(key)
         (df.coalesce(1) if self.one_file else df).write.mode("overwrite").parquet(target)
+        if unless_empty and df.sparkSession.read.schema(self.schema).parquet(target).isEmpty():
+            return
         df.sparkSession.createDataFrame([(key,)], "key long").coalesce(1).write.mode("overwrite").json(
             f"{target}/{self.MARKER}")
 
@@ -125,6 +130,32 @@ class SnapshotStore:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(self._dir(keys[-1]))
 
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """The rows of all complete snapshots together."""
+        keys = self.completed_keys(spark)
+        if not keys:
+            return spark.createDataFrame([], self.schema)
+        # One read of the folder; the batch column comes from the folder names.
+        return (spark.read.schema(f"{self.schema}, batch long").parquet(self.path)
+                .where(F.col("batch").isin(keys)).drop("batch"))
+
+
+class HeldPayloads:
+    """A dashboard's memory: a transport that keeps the last fields sent to each address.
+
+    With ``forward`` the fields also go on to a real endpoint, whose status counts.
+    """
+
+    def __init__(self, forward: Callable[[str, dict], int] | None = None):
+        self.forward = forward
+        self.held: dict[str, dict] = {}
+
+    def __call__(self, url: str, fields: dict) -> int:
+        status = self.forward(url, fields) if self.forward else 201
+        if 200 <= int(status) < 300:
+            self.held[url] = fields
+        return status
+
 
 def publisher(sinks: list, prepare: Callable[[DataFrame], DataFrame] | None = None,
               tolerate: tuple = (Exception,)):

@@ -83,9 +83,9 @@ def test_publisher_tolerates_failing_sink_and_records_payload(spark):
 
     refused = DashboardSink("http://dashboard/update", "hashtag", "mentions", "bigint", transport=lambda u, f: 400)
     dash = DashboardSink("http://dashboard/update", "hashtag", "mentions", "bigint", transport=record)
-    df = spark.createDataFrame([("#lakers", 4), ("#knicks", 2)], "hashtag string, mentions bigint")
+    df = spark.createDataFrame([("#hawks", 4), ("#tide", 2)], "hashtag string, mentions bigint")
     publisher([broken, refused, dash])(df, 3)
-    assert sent == [("http://dashboard/update", {"label": "['#lakers', '#knicks']", "data": "[4, 2]"})]
+    assert sent == [("http://dashboard/update", {"label": "['#hawks', '#tide']", "data": "[4, 2]"})]
 
 
 def test_merged_totals_apply_a_batch_once(spark):
