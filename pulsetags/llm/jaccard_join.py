@@ -33,8 +33,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsetags.llm.hash_counts import BLOCK_BITS, MAP_BITS, equal_runs, is_set, repeated_hashes
+from pulsetags.llm.link_groups import link_groups
 from pulsetags.llm.tokens import chunks, shingle_sets
-from pulsetags.operators.graph import connected_components, cut_lineage
+from pulsetags.operators.graph import cut_lineage
 from pulsetags.sources.tables import table_path
 
 # Rows from which a column counts as common.
@@ -196,8 +197,10 @@ def meeting_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     dealt = docs.select("text").mapInArrow(
         deal, "block int, common int, grams binary, rows binary, sizes binary, more binary, marks binary")
-    return dealt.repartition("block").mapInArrow(
-        multiply, "a long, b long, shared long, size_a long, size_b long, more long, marks array<long>")
+    met = cut_lineage(dealt.repartition("block").mapInArrow(
+        multiply, "a long, b long, shared long, size_a long, size_b long, more long, marks array<long>"))
+    maps.unpersist()
+    return met
 
 
 def _can_match(percent: int):
@@ -251,13 +254,14 @@ def matching_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
                        .join(asked, "row", "left_semi").dropDuplicates(["row"]))
     both = (pairs.join(sets.select(F.col("row").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("row").alias("b"), F.col("grams").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").select(
-        F.col("a").alias("src"), F.col("b").alias("dst"))
+    shared.unpersist()
+    return cut_lineage(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").select(
+        F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
 def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """node, component: groups of n-gram sets connected by similar pairs (sets without a partner are left out)."""
-    met = cut_lineage(meeting_rows(docs, width, percent))
+    """node, component: groups of n-gram sets connected by similar pairs; sets without a partner may be left out."""
+    met = meeting_rows(docs, width, percent)
     ordinary = (met.where("shared > 0").groupBy("a", "b")
                 .agg(F.sum("shared").alias("shared"), F.max("size_a").alias("size_a"),
                      F.max("size_b").alias("size_b"), F.min("more").alias("more"))
@@ -276,8 +280,7 @@ def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     central = (entries.join(typical, "gram").where(fits & (F.col("row") != F.col("to")))
                .groupBy("row").agg(F.min(F.struct("other_own", "to")).alias("t"))
                .select(F.least("row", "t.to").alias("a"), F.greatest("row", "t.to").alias("b")))
-    links = cut_lineage(matching_pairs(docs, ordinary.union(central).distinct(), width, percent))
-    groups = cut_lineage(connected_components(links))
+    groups = link_groups(matching_pairs(docs, ordinary.union(central).distinct(), width, percent))
 
     grouped = cut_lineage(entries.join(groups.withColumnRenamed("node", "row"), "row", "left")
                           .withColumn("component", F.coalesce("component", "row")))
@@ -290,8 +293,15 @@ def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
             .where(fits & close & (F.col("size") <= F.col("other")) & (F.col("component") != F.col("apart")))
             .select(F.least("row", "to").alias("a"), F.greatest("row", "to").alias("b")).distinct())
     rest = cut_lineage(rest)
-    found = links.limit(0) if rest.isEmpty() else cut_lineage(matching_pairs(docs, rest, width, percent))
-    return groups if found.isEmpty() else connected_components(links.union(found))
+    found = None if rest.isEmpty() else matching_pairs(docs, rest, width, percent)
+    if found is None or found.isEmpty():
+        return groups
+    # What is left to connect are whole groups, and rows without one.
+    for end in ("src", "dst"):
+        found = found.join(groups.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    further = link_groups(found.select("src", "dst")).select(F.col("node").alias("component"), F.col("component").alias("end"))
+    moved = groups.join(further, "component", "left").select("node", F.coalesce("end", "component").alias("component"))
+    return moved.union(further.join(groups.select(F.col("node").alias("component")), "component", "left_anti"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
