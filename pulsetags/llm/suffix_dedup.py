@@ -4,9 +4,10 @@ A byte goes if some string of ``length`` bytes that covers it also starts
 anywhere else.  Suffixes are sorted only as far as ``length`` bytes, and only
 those that can have an equal: every window of ``length`` bytes names one of
 its inner strings as its anchor, chosen by content alone, so equal windows
-have equal anchors.  Windows whose anchor occurs once are unique.  The others
-travel with the bytes around their anchor to the task of that anchor, where
-their suffixes are sorted in two stages:
+have equal anchors.  A window also holds the bytes just before or just after
+its anchor, and is unique if the anchor occurs once together with them.  The
+other windows travel with the bytes around their anchor to the task of that
+anchor, where their suffixes are sorted in two stages:
 
 * shallow: a multikey sort, eight bytes at a time, that sets aside suffixes as
   soon as they differ from all others;
@@ -38,7 +39,7 @@ SORT_ROWS = 1 << 19
 
 
 def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same anchor: owner text, first start, number of windows, hash of the anchor."""
+    """Runs of windows with the same anchor: owner text, first and last start, place of the anchor and its hash."""
     width = max(length // ANCHOR_SHARE, 1)
     reach = length - width + 1
     places = len(data) - width + 1
@@ -47,7 +48,7 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
         valid[a:max(b - length + 1, a)] = True
     starts = np.flatnonzero(valid)
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
     at = np.arange(places)
     hashes = span_hashes(data, at, at + width, lower=False)
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
@@ -59,7 +60,25 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     owner = np.searchsorted(bounds, starts, "right") - 1
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
-    return owner[first], starts[first], np.diff(np.r_[first, len(starts)]), hashes[anchor[first]]
+    last = np.r_[first[1:], len(starts)] - 1
+    return owner[first], starts[first], starts[last], anchor[first], hashes[anchor[first]]
+
+
+def wide_anchors(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray,
+                 length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors with the bytes before or after them, whichever windows hold: turn, run, before and hash.
+
+    Windows that start at a run's ``turn`` or earlier hold the bytes before its
+    anchor, later ones those after it.  ``run``, ``before`` and ``hash`` list
+    both kinds for the runs that have such windows.
+    """
+    width = max(length // ANCHOR_SHARE, 1)
+    beside = (length - width) // 2
+    turn = anchor - beside
+    before, after = np.flatnonzero(first <= turn), np.flatnonzero(last > turn)
+    starts = np.concatenate((turn[before], anchor[after]))
+    return turn, np.concatenate((before, after)), np.arange(len(starts)) < len(before), span_hashes(
+        data, starts, starts + beside + width, lower=False)
 
 
 def _refine(group: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +135,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                yield anchored_runs(*text_bytes(part.column("text")), length)[3]
+                data, bounds = text_bytes(part.column("text"))
+                _, first, last, anchor, _ = anchored_runs(data, bounds, length)
+                yield wide_anchors(data, first, last, anchor, length)[3]
 
     seen = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs.select("text"), anchors, 255)[0])
 
@@ -130,12 +151,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 before = 0
                 for part in chunks(piece, "text"):
                     data, bounds = text_bytes(part.column("text"))
-                    text, start, windows, anchor = anchored_runs(data, bounds, length)
-                    some = np.flatnonzero(is_set(seen.value, anchor))
+                    text, start, last, anchor, code = anchored_runs(data, bounds, length)
+                    turn, runs, early, wide = wide_anchors(data, start, last, anchor, length)
+                    again = np.zeros((2, len(text)), dtype=bool)
+                    found = is_set(seen.value, wide)
+                    again[np.where(early, 0, 1)[found], runs[found]] = True
+                    start, last = np.where(again[0], start, np.maximum(start, turn + 1)), np.where(again[1], last, np.minimum(last, turn))
+                    some = np.flatnonzero(again.any(axis=0))
                     raw = data.tobytes()
-                    for i, a, n, code in zip(text[some].tolist(), start[some].tolist(), windows[some].tolist(),
-                                             anchor[some].view(np.int64).tolist()):
-                        around = raw[a:a + n + length - 1]
+                    for i, a, b, code in zip(text[some].tolist(), start[some].tolist(), last[some].tolist(),
+                                             code[some].view(np.int64).tolist()):
+                        around = raw[a:b + length]
                         places.setdefault(around, []).append((names[before + i], a - int(bounds[i])))
                         anchors[around] = code
                     before += len(part)
@@ -159,8 +185,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             yield from spans(held)
 
     def spans(held):
-        table = pa.Table.from_batches(held).combine_chunks()
-        data, bounds = text_bytes(table.column("around").chunk(0))
+        table = pa.Table.from_batches(held)
+        around = table.column("around").cast(pa.large_binary())
+        data, bounds = text_bytes(pa.concat_arrays(around.chunks))
         windows = np.diff(bounds) - length + 1
         source = np.repeat(np.arange(len(windows)), windows)
         inner = np.arange(len(source)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -197,12 +224,15 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     owned = docs.select(F.xxhash64(owner).alias("owner"), "text")
     spans = repeated_spans(owned, length).groupBy("owner").agg(
         F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
-    joined = docs.select(*(F.col(f"`{c}`") for c in names)).withColumn("owner", F.xxhash64(owner)).join(spans, "owner", "left")
+    inner = [f"given_{k}" for k in range(len(names))]  # whatever the columns are called
+    given = docs.select(*(F.col(f"`{c}`").alias(k) for c, k in zip(names, inner)), F.xxhash64(owner).alias("owner"))
+    joined = given.join(spans, "owner", "left")
+    text_column = inner[names.index("text")]
 
     def cut(batches):
         for batch in batches:
             kept, removed, count = [], [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+            for text, found in zip(batch.column(text_column).to_pylist(), batch.column("spans").to_pylist()):
                 raw, parts, at, runs, gone = (text or "").encode(), [], 0, 0, 0
                 for span in found or []:
                     if span["first"] > at or not runs:
@@ -216,7 +246,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 count.append(runs)
             total = pa.array([len(k) + r for k, r in zip(kept, removed)], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(kept, pa.binary()), total, pa.array(removed, pa.int64()),
+                [*(batch.column(c) for c in inner), pa.array(kept, pa.binary()), total, pa.array(removed, pa.int64()),
                  pa.array(count, pa.int64())], [*names, "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = docs.select(*(F.col(f"`{c}`") for c in names)).schema
