@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pulsetags.llm.tokens import chunks
 from pulsetags.sources.tables import table_path
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|([^<]+|<)""", re.S | re.I)
+# A tag that is not closed ends before the next one.  Each part gives nothing back, so damaged pages take no longer.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?"""
+                   r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"<]*+"|'[^'<]*+'|"[^"]{0,2000}+"|'[^']{0,2000}+'|[^<>])*+)>?|([^<]++|<)""", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
              "time tt u var wbr".split())
@@ -41,27 +42,47 @@ ELEMENTS = 1000
 def page_pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(element, text, set aside, inside an article) of every text; tags come as pieces without element.
 
-    A tag's text is a space where it ends a line or block, else empty.
+    A tag's text is a space where it ends a line or block, else empty; it is
+    set aside if it stands between texts that are.
     """
     open_: list[tuple[str, bool]] = []
+    blocks = ["body"]
+    times: Counter[str] = Counter()  # how many elements of each name are open
+    asides = 0
+
+    def close(last: str) -> int:
+        """Close all elements up to the newest one of this name; gives how many of them set their text aside."""
+        ended = 0
+        while True:
+            name, aside = open_.pop()
+            times[name] -= 1
+            ended += aside
+            if name not in INLINE:
+                blocks.pop()
+            if name == last:
+                return ended
+
     for found in TOKEN.finditer(page):
         closing, tag, rest, text = found.group(2, 3, 4, 5)
         if text is not None:
-            element = next((name for name, _ in reversed(open_) if name not in INLINE), "body")
-            yield element, text, any(aside for _, aside in open_), any(name == "article" for name, _ in open_)
+            yield blocks[-1], text, asides > 0, times["article"] > 0
         elif tag is not None:
             tag = tag.lower()
+            outside = not asides
             if closing:
-                if any(name == tag for name, _ in open_):
-                    while open_.pop()[0] != tag:
-                        pass
+                if times[tag]:
+                    asides -= close(tag)
             elif tag not in VOID:
-                if tag not in INLINE and any(name == "p" for name, _ in open_):
-                    while open_.pop()[0] != "p":
-                        pass
+                if tag not in INLINE and times["p"]:
+                    asides -= close("p")
                 words = {w for v in NAMED.findall(rest) for w in re.split(r"[\s_-]+", "".join(v).lower())} if rest else set()
-                open_.append((tag, tag in ASIDE or bool(words & ASIDE_WORDS) and tag not in ("html", "body", "article", "main")))
-            yield "", "" if tag in INLINE else " ", False, False
+                aside = tag in ASIDE or bool(words & ASIDE_WORDS) and tag not in ("html", "body", "article", "main")
+                open_.append((tag, aside))
+                times[tag] += 1
+                asides += aside
+                if tag not in INLINE:
+                    blocks.append(tag)
+            yield "", "" if tag in INLINE else " ", not (outside or not asides), False
 
 
 def element_weights(pages: DataFrame) -> dict[str, float]:
@@ -92,7 +113,7 @@ def best_region(page: str, weights: dict[str, float]) -> str:
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for i, (element, text, aside, _) in enumerate(pieces):
         words = 0 if aside else len(text.split())
-        total += weights.get(element, 0.5) * words if element else TAG_SCORE
+        total += weights.get(element, 0.5) * words if element else 0.0 if aside else TAG_SCORE
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

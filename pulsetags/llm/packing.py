@@ -52,18 +52,32 @@ def load_encoder(path: str):
     return tiktoken.Encoding("stored", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def load_slow_encoder(path: str):
+    """The same tokenizer run by the tokenizers library, which also takes very long runs of white space."""
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text, without an end id."""
+    try:
+        return load_encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # white space runs of some 100,000 characters are too deep for tiktoken's expressions
+        return np.array(load_slow_encoder(path).encode(text, add_special_tokens=False).ids, np.int64)
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
     """doc_id, start, length, ids_crc32, doc_tokens: every document's ids in pieces of at most ``length``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
-        encoder = load_encoder(tokenizer)
         for batch in batches:
             for part in chunks(batch, "text"):
                 rows = []
                 for i, text in enumerate(part.column("text").to_pylist()):
-                    ids = encoder.encode_to_numpy(text or "", allowed_special="all")
-                    ids = np.append(ids, END).astype("<u4")
+                    ids = np.append(token_ids(text or "", tokenizer), END).astype("<u4")
                     rows += [(i, at, min(length, len(ids) - at), zlib.crc32(ids[at:at + length].tobytes()), len(ids))
                              for at in range(0, len(ids), length)]
                 owner, *numbers = (pa.array(x, pa.int64()) for x in zip(*rows))
