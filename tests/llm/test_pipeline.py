@@ -31,3 +31,13 @@ def test_leaks_drop_only_the_row_that_holds_them(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, kept), key=str) == sorted(rows[::2], key=str)
+
+
+def test_extra_columns_keep_their_values(spark, tmp_path):
+    item = prose(9, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(i, prose(i, 90), i, "a", i, "k", "s") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy int, row_key string, owner int, key string, spans string")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, docs.collect())) == rows
