@@ -8,20 +8,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsetags.llm import decision_list, jaccard_join, latent_search, packing, suffix_dedup
 from pulsetags.session import fresh_dir
 from pulsetags.sources.tables import table_path
 
-# Bytes from which a repeated passage is cut: more than 50 words take up at least this much, short words included.
+# Bytes from which a repeated passage is cut: more than 50 words of ordinary length take up at least this much.
 PASSAGE_BYTES = 200
 
 
-def row_key(docs: DataFrame) -> Column:
-    """Tells rows apart that share a doc_id or have none; in order of doc_id, rows without one last."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("code"))
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``row``, all columns of a row, and ``key``, which tells rows apart that share a doc_id or have none.
+
+    Keys are in order of doc_id, with rows without one last.
+    """
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("code"))
+    return docs.select(F.struct("*").alias("row"), key.alias("key"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,11 +35,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near-duplicates, the one with the smallest id."""
-    keyed = docs.withColumn("row_key", row_key(docs))
-    groups = jaccard_join.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    first = groups.where("component_id = doc_id").select(F.col("doc_id").alias("row_key"))
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return keyed.join(first, "row_key", "left_semi").withColumn("copy", copy).where("copy = 1").select(docs.columns)
+    keyed = keyed_rows(docs)
+    groups = jaccard_join.near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    first = groups.where("component_id = doc_id").select(F.col("doc_id").alias("key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return keyed.join(first, "key", "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +52,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    keyed = docs.withColumn("row_key", row_key(docs))
-    leaks = latent_search.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"),
+    keyed = keyed_rows(docs)
+    leaks = latent_search.find_leaks(keyed.select(F.col("key").alias("doc_id"), "row.text"),
                                      spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
