@@ -48,8 +48,8 @@ class KeptTable:
 class VersionedTable:
     """A stored table that is replaced as a whole, and only when its rows change."""
 
-    def __init__(self, path: str, schema: str):
-        self.versions = SnapshotStore(path, schema, one_file=False)
+    def __init__(self, path: str, schema: str, split_by: str | None = None):
+        self.versions = SnapshotStore(path, schema, one_file=False, split_by=split_by)
 
     @staticmethod
     def _signature(rows: DataFrame) -> tuple:
@@ -62,7 +62,7 @@ class VersionedTable:
         """Store ``rows`` as the newest version unless they equal it; says whether they were stored."""
         spark = rows.sparkSession
         last = self.versions.completed_keys(spark)[-1:]
-        if last and self._signature(self.read(spark)) == self._signature(rows):
+        if last and self._signature(self.read(spark).select(rows.columns)) == self._signature(rows):
             return False
         self.versions.write(rows, last[0] + 1 if last else 0)
         return True

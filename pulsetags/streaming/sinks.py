@@ -86,13 +86,15 @@ class SnapshotStore:
     ``read`` returns the complete snapshot with the highest key, or an empty
     result with the given schema before the first write.  Reading has no
     side effects.  ``one_file`` suits results of bounded size; a table that
-    grows with the data keeps its partitions.
+    grows with the data keeps its partitions.  ``split_by`` names a column
+    whose values get folders of their own.
     """
 
     required = True
     MARKER = "_COMPLETE"
 
-    def __init__(self, path: str, schema: str, one_file: bool = True):
+    def __init__(self, path: str, schema: str, one_file: bool = True, split_by: str | None = None):
+        self.split_by = [split_by] if split_by else []
         self.path = path.rstrip("/")
         self.schema = schema
         self.one_file = one_file
@@ -103,7 +105,8 @@ class SnapshotStore:
     def write(self, df: DataFrame, key: int, unless_empty: bool = False) -> None:
         """Store a snapshot; with ``unless_empty``, one without rows does not count as written."""
         target = self._dir(key)
-        (df.coalesce(1) if self.one_file else df).write.mode("overwrite").parquet(target)
+        rows = df.coalesce(1) if self.one_file else df.repartition(*self.split_by) if self.split_by else df
+        rows.write.mode("overwrite").partitionBy(*self.split_by).parquet(target)
         if unless_empty and df.sparkSession.read.schema(self.schema).parquet(target).isEmpty():
             return
         df.sparkSession.createDataFrame([(key,)], "key long").coalesce(1).write.mode("overwrite").json(

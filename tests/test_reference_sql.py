@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from pulsetags.plans import archive, feed, graph, ratings, relay, sentiment, trends
+from pulsetags.plans import archive, board, feed, graph, ratings, relay, sentiment, trends
 from tests.conftest import assert_same, data_root, duck_rows
 
-MODULES = [archive, feed, graph, ratings, relay, sentiment, trends]
+MODULES = [archive, board, feed, graph, ratings, relay, sentiment, trends]
 CASES = sorted((m.__name__.rsplit(".", 1)[1], n[:-4].lower()) for m in MODULES for n in dir(m)
                if n.endswith("_SQL") and not n.startswith("_"))
 
