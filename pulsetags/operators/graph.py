@@ -146,31 +146,24 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
 
     ``parents`` holds node, parent (null for a root); every parent is itself a
     node.  Each round replaces a node's pointer by its pointer's pointer, so a
-    chain of length L resolves in about log2(L) rounds.  Nodes whose chain
-    runs into a cycle never reach a root and get null root and depth.
+    chain of length L resolves in about log2(L) rounds.  Only nodes that have
+    a parent take part in the joins: the many roots would all meet under one
+    null key.  Nodes whose chain runs into a cycle never reach a root and get
+    null root and depth.
     """
     parents = cut_lineage(parents)
-    n = parents.count()
-    state = parents.select("node", F.col("parent").alias("ptr"),
-                           F.when(F.col("parent").isNull(), 0).otherwise(1).cast("bigint").alias("dist"))
-    state = cut_lineage(state)
+    state = cut_lineage(parents.where(F.col("parent").isNotNull()).select(
+        "node", F.col("parent").alias("ptr"), F.lit(1).cast("bigint").alias("dist"), F.lit(False).alias("done")))
+    n = state.count()
     while True:
-        hop = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("d2"))
-        nxt = state.join(hop, "ptr", "left").select(
-            "node",
-            F.when(F.col("ptr2").isNull(), F.col("ptr")).otherwise(F.col("ptr2")).alias("ptr"),
-            (F.col("dist") + F.coalesce(F.col("d2"), F.lit(0))).alias("dist"))
-        nxt = cut_lineage(nxt)
-        # A pointer resolves when it names a root; a cycle is proven once the
-        # jump distance exceeds the number of nodes.
-        open_ = nxt.join(state.select(F.col("node").alias("ptr"), F.col("ptr").alias("next")), "ptr") \
-                   .where(F.col("next").isNotNull() & (F.col("dist") <= n)).limit(1).count()
-        state = nxt
-        if open_ == 0:
+        # A pointer that no node with a parent answers to names a root; a cycle is
+        # proven once the jump distance exceeds the number of nodes with a parent.
+        hop = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("d2"), F.col("done").alias("done2"))
+        state = cut_lineage(state.where(~F.col("done")).join(hop, "ptr", "left").select(
+            "node", F.coalesce("ptr2", "ptr").alias("ptr"), (F.col("dist") + F.coalesce("d2", F.lit(0))).alias("dist"),
+            (F.col("ptr2").isNull() | F.col("done2")).alias("done")).unionByName(state.where("done")))
+        if state.where(~F.col("done") & (F.col("dist") <= n)).isEmpty():
             break
-    resolved = state.join(parents.select(F.col("node").alias("ptr"), F.col("parent").alias("pp")), "ptr", "left")
-    ok = F.col("ptr").isNull() | F.col("pp").isNull()
-    return resolved.select(
-        "node",
-        F.when(F.col("ptr").isNull(), F.col("node")).when(ok & (F.col("dist") <= n), F.col("ptr")).alias("root"),
-        F.when(ok & (F.col("dist") <= n), F.col("dist")).cast("int").alias("depth"))
+    ends = parents.where(F.col("parent").isNull()).select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
+    return ends.unionByName(state.select("node", F.when(F.col("done"), F.col("ptr")).alias("root"),
+                                         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth")))

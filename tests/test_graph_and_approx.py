@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from pulsetags.operators import graph as graph_operators
 from pulsetags.operators.graph import follow_to_root
 from pulsetags.plans import approx, archive, graph, models, relay, sentiment
 from pulsetags.plans.graph import MIN_EDGE_POSTS
@@ -91,6 +92,30 @@ def test_follow_to_root_handles_chains_cycles_and_missing_parents(spark):
                    7: (None, None), 8: (8, 0)}
 
 
+def test_roots_do_not_gather_in_one_partition(spark, monkeypatch):
+    largest = []
+    cut = graph_operators.cut_lineage
+
+    def watched_cut(df):
+        done = cut(df)
+        largest.append(max(done.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()))
+        return done
+
+    monkeypatch.setattr(graph_operators, "cut_lineage", watched_cut)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        links = spark.range(8000).select(F.col("id").alias("node"), F.when(F.col("id") % 20 == 1, F.col("id") - 1).alias("parent"))
+        got = follow_to_root(links).groupBy("depth").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r["depth"]: r["count"] for r in got} == {0: 7600, 1: 400}
+    assert max(largest) < 2000
+
+
 def test_approximate_jobs_within_stated_error(spark, sf01):
     exact_distinct = archive.first_seen_hashtags(spark, sf01).count()
     est = approx.approx_distinct_hashtags(spark, sf01).first()[0]
