@@ -28,6 +28,8 @@ TRENDING_SCHEMA = "hashtag string, mentions bigint"
 SENTIMENT_SCHEMA = "topic string, avg_sentiment double"
 # Stretches of arrival time that the archive is replayed in.
 ARRIVAL_BATCHES = 16
+# Posts of an average stretch that one more file is given for.
+POSTS_PER_FILE = 50_000
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -229,25 +231,37 @@ def hashtag_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read(spark)
 
 
-def replay_by_arrival(posts: DataFrame, folder: str, batches: int) -> None:
-    """Write posts (created_at, received_at, text) as ``batches`` files in order of arrival, for a file stream to follow.
+def replay_by_arrival(posts: DataFrame, folder: str, batches: int) -> int:
+    """Write posts (created_at, received_at, text) in ``batches`` groups of files by order of arrival, for a file stream to follow.
 
-    A last file holds one empty post, written long after all others; it
-    brings the watermark past every window, so that the last ones close.
+    Every group has the same number of files, which is returned: one for each
+    ``POSTS_PER_FILE`` posts of an average group.  A post without text in each
+    file, as old as the oldest one, keeps short groups from lacking files.  A
+    last file holds one empty post, written long after all others; it brings
+    the watermark past every window, so that the last ones close.
     """
-    first, last, written = posts.agg(F.min("received_at"), F.max("received_at"), F.max("created_at")).first()
+    first, last, oldest, newest, count = posts.agg(
+        F.min("received_at"), F.max("received_at"), F.min("created_at"), F.max("created_at"), F.count(F.lit(1))).first()
     if first is None:
-        posts.coalesce(1).write.mode("append").parquet(folder)
-        return
+        posts.withColumn("file", F.lit(0)).coalesce(1).write.mode("append").parquet(folder)
+        return 1
+    files = -(-count // (batches * POSTS_PER_FILE))
     start, span = F.unix_micros(F.lit(first)), F.unix_micros(F.lit(last)) - F.unix_micros(F.lit(first)) + 1
-    slices = posts.withColumn("slice", F.floor((F.unix_micros("received_at") - start) * batches / span).cast("int"))
-    slices.repartition("slice").write.partitionBy("slice").parquet(f"{folder}-slices")
-    stored = posts.sparkSession.read.schema(slices.schema).parquet(f"{folder}-slices")
+    spark = posts.sparkSession
+    empty = spark.range(batches * files).select(
+        F.lit(oldest).alias("created_at"), F.lit(last).alias("received_at"), F.lit(None).cast("string").alias("text"),
+        F.expr(f"cast(id div {files} as int)").alias("slice"), (F.col("id") % files).cast("int").alias("file"))
+    slices = posts.withColumn("slice", F.floor((F.unix_micros("received_at") - start) * batches / span).cast("int")).withColumn(
+        "file", F.pmod(F.xxhash64("created_at", "received_at", "text"), F.lit(files)).cast("int")).unionByName(empty)
+    slices.repartition("slice", "file").write.partitionBy("slice").parquet(f"{folder}-slices")
+    stored = spark.read.schema(slices.schema).parquet(f"{folder}-slices")
     for k in range(batches):
-        stored.where(F.col("slice") == k).drop("slice").coalesce(1).write.mode("append").parquet(folder)
-    closing = posts.sparkSession.range(1).select((F.lit(written) + F.expr("INTERVAL 1 DAY")).alias("created_at"),
-                                                 F.lit(last).alias("received_at"), F.lit("").alias("text"))
-    closing.coalesce(1).write.mode("append").parquet(folder)
+        group = stored.where(F.col("slice") == k).drop("slice")
+        group.repartition(files, "file").write.mode("append").partitionBy("file").parquet(folder)
+    closing = spark.range(1).select((F.lit(newest) + F.expr("INTERVAL 1 DAY")).alias("created_at"),
+                                    F.lit(last).alias("received_at"), F.lit("").alias("text"), F.lit(0).alias("file"))
+    closing.coalesce(1).write.mode("append").partitionBy("file").parquet(folder)
+    return files
 
 
 def watermarked_windows(posts: DataFrame, watched, run_dir: str, batches: int = ARRIVAL_BATCHES) -> DataFrame:
@@ -257,9 +271,9 @@ def watermarked_windows(posts: DataFrame, watched, run_dir: str, batches: int =
     counts once the watermark had passed its window before the last batch.
     """
     spark = posts.sparkSession
-    replay_by_arrival(posts.select("created_at", "received_at", "text"), f"{run_dir}/arrivals", batches)
-    arriving = (spark.readStream.schema("created_at timestamp, received_at timestamp, text string")
-                .option("maxFilesPerTrigger", "1").parquet(f"{run_dir}/arrivals"))
+    files = replay_by_arrival(posts.select("created_at", "received_at", "text"), f"{run_dir}/arrivals", batches)
+    arriving = (spark.readStream.schema("created_at timestamp, received_at timestamp, text string, file int")
+                .option("maxFilesPerTrigger", str(files)).parquet(f"{run_dir}/arrivals"))
     jobs.start(jobs.windowed_counts(arriving.select("created_at", "text"), watched), f"{run_dir}/checkpoint", output_mode="append",
                available_now=True, sink_path=f"{run_dir}/out").awaitTermination()
     return spark.read.schema("window_start timestamp, window_end timestamp, hashtag string, mentions bigint").parquet(f"{run_dir}/out")

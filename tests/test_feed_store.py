@@ -102,6 +102,16 @@ def test_watermark_drops_late_posts_and_closes_the_last_window(spark, tmp_path):
     assert streams.watermarked_windows(rows.limit(0), ["#hawks"], str(tmp_path / "none")).count() == 0
 
 
+def test_a_stretch_of_arrivals_in_several_files_is_one_batch(spark, tmp_path, monkeypatch):
+    posts = [(minutes(0), minutes(0), "#hawks"), (minutes(90), minutes(100), "#hawks"), (minutes(85), minutes(200), "#hawks in time"),
+             *((minutes(5), minutes(290), f"#hawks too late {k}") for k in range(4)), (minutes(300), minutes(300), "#hawks")]
+    rows = spark.createDataFrame(posts, "created_at timestamp, received_at timestamp, text string")
+    monkeypatch.setattr(streams, "POSTS_PER_FILE", 1)
+    got = streams.watermarked_windows(rows, ["#hawks"], str(tmp_path), batches=4).orderBy("window_start")
+    assert [(r["window_start"], r["mentions"]) for r in got.collect()] == [(minutes(0), 1), (minutes(60), 2), (minutes(300), 1)]
+    assert len(list((tmp_path / "arrivals").rglob("*.parquet"))) == 4 * 2 + 1
+
+
 def test_tag_lookup_equals_one_pattern_for_all(spark):
     terms = ["#hawks", "#hawks24", "#a", "#été", "go team", "x#y", *(f"#t{i}" for i in range(100))]
     texts = ["#Hawks!", "go#hawks", "#hawksé", "#hawks241", "##a", "#a#b", "#été", "#étés", "Go Team", "go teams", "x#y", "x#yz", "#t99_", "#T99 ", "", None]
