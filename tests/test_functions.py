@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pulsetags.functions.sentiment import SentimentScorer, score_by_join
-from pulsetags.functions.text import python_list_literal, round_half_even, split_lines, tokenize
+from pulsetags.functions.text import clean_tokens, cleaned_words, python_list_literal, round_half_even, split_lines, tokenize
 from pulsetags.operators.aggregates import count_by, topic_totals, watched_occurrences
 from pulsetags.operators.sessions import sessionize
 from pulsetags.operators.topics import TopicDictionary, topic_dictionary, topic_vocabulary
@@ -153,3 +153,11 @@ def test_sessions_cross_the_hour(spark):
     got = {tuple(r) for r in sessionize(events, "user", "at", 1800).select(
         "user", (F.unix_seconds("session_start") / 60).cast("int"), (F.unix_seconds("session_end") / 60).cast("int"), "posts").collect()}
     assert got == {(1, 0, 0, 1), (1, 50, 99, 3), (1, 129, 130, 2), (1, 300, 300, 1), (2, 59, 61, 4), (3, 5, 5, 1)}
+
+
+def test_cleaned_words_are_the_tokens_of_the_cleaned_line(spark):
+    lines = ["Go #Hawks24! é#tide", "##a b cd", "", "   ", "\U0001f600ab\U0001f600c", "\u212aelvin İstanbul", "x" * 40, "a\tb\r\nCD", None]
+    df = spark.createDataFrame([(t,) for t in lines], "line string")
+    for shortest in (1, 2):
+        expected = F.filter(clean_tokens("line"), lambda t: F.length(t) >= shortest)
+        assert df.where(~cleaned_words("line", shortest).eqNullSafe(expected)).count() == 0
