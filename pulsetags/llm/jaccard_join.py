@@ -16,11 +16,12 @@ that says "common" or "repeated" too often costs time, never a link.
 Equal n-gram sets count as one row throughout, known by a 64-bit signature.
 Columns with many rows (a passage or a family of near copies that a large
 part of the corpus holds) are never expanded into all pairs: their rows are
-linked to the most typical row of the column first, and only rows that are
-still in different groups afterwards are compared with each other.  Of these,
-parity marks rule out nearly all pairs that do not reach the bound: each
-n-gram flips one of 512 bits of its row, so two rows differ in at least as
-many n-grams as their marks differ in bits.
+linked to the closest of the most typical rows of their columns first, and only
+rows outside a column's largest group are compared with its other rows
+afterwards, each pair in the first columns that it shares.  Of these, parity
+marks rule out most pairs that do not reach the bound: each n-gram flips one of
+512 bits of its row, so two rows differ in at least as many n-grams as their
+marks differ in bits.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ COMMON = 32
 SLICE_BYTES = 1 << 22
 # 64-bit words of a row's parity marks.
 MARK_WORDS = 8
+# Common n-grams before each one that its entry names, to tell whether two rows have met already.
+EARLIER = 4
 
 
 class Rows:
@@ -131,6 +134,16 @@ def _pairs_of_columns(grams, rows, sizes, after, percent: int):
             np.minimum.reduceat(np.minimum(after[left], after[right]), first))
 
 
+def _earlier(grams: np.ndarray, rows: np.ndarray) -> pa.ListArray:
+    """For each n-gram, up to ``EARLIER`` of those just before it in its row; a row's n-grams lie side by side."""
+    at = np.arange(len(rows))
+    new = np.r_[True, rows[1:] != rows[:-1]][:len(rows)]
+    count = np.minimum(at - np.maximum.accumulate(np.where(new, at, 0)), EARLIER)
+    ends = np.r_[0, np.cumsum(count)]
+    from_row = np.repeat(at - count - ends[:-1], count) + np.arange(ends[-1])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.view(np.int64)[from_row]))
+
+
 def meeting_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The blocked product over row prefixes, in two kinds of records.
 
@@ -141,7 +154,8 @@ def meeting_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     0, size_a, 0, more) come from common columns: more is how many ordinary
     n-grams the row has, or -1 less that number if no row of at least the same
     size can reach the bound with this n-gram as the first that both share.
-    Entries also carry the parity marks of their row.
+    Entries also carry the parity marks of their row and the common n-grams
+    that come just before theirs.
     """
     maps = docs.sparkSession.sparkContext.broadcast(
         repeated_hashes(docs, lambda batches: (rows.grams for rows in _slices(batches, width)), COMMON))
@@ -183,22 +197,24 @@ def meeting_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     np.frombuffer(x, t) for x, t in zip(parts, ("u8", "i8", "i4", "i4", "i8")))
                 if kind:
                     zero = np.zeros(len(rows), np.int64)
-                    yield record(rows, grams.view(np.int64), zero, sizes, zero, more, marks=marks)
+                    yield record(rows, grams.view(np.int64), zero, sizes, zero, more, marks=marks, earlier=_earlier(grams, rows))
                 else:
                     gathered.append((grams, rows, sizes.astype(np.int64), more.astype(np.int64)))
         if gathered:
             yield record(*_pairs_of_columns(*(np.concatenate(x) for x in zip(*gathered)), percent))
 
-    def record(*columns, marks=np.zeros(0, np.int64)):
+    def record(*columns, marks=np.zeros(0, np.int64), earlier=None):
         ends = np.linspace(0, len(marks), len(columns[0]) + 1).astype(np.int32)
+        if earlier is None:
+            earlier = pa.nulls(len(columns[0]), pa.list_(pa.int64()))
         return pa.RecordBatch.from_arrays([*(pa.array(np.asarray(c, np.int64)) for c in columns),
-                                           pa.ListArray.from_arrays(pa.array(ends), pa.array(marks))],
-                                          ["a", "b", "shared", "size_a", "size_b", "more", "marks"])
+                                           pa.ListArray.from_arrays(pa.array(ends), pa.array(marks)), earlier],
+                                          ["a", "b", "shared", "size_a", "size_b", "more", "marks", "earlier"])
 
     dealt = docs.select("text").mapInArrow(
         deal, "block int, common int, grams binary, rows binary, sizes binary, more binary, marks binary")
     met = cut_lineage(dealt.repartition("block").mapInArrow(
-        multiply, "a long, b long, shared long, size_a long, size_b long, more long, marks array<long>"))
+        multiply, "a long, b long, shared long, size_a long, size_b long, more long, marks array<long>, earlier array<long>"))
     maps.unpersist()
     return met
 
@@ -269,28 +285,39 @@ def row_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     entries = met.where("shared = 0").select(
         F.col("a").alias("row"), F.col("b").alias("gram"), F.col("size_a").alias("size"),
         (F.col("more") >= 0).alias("tight"),
-        F.when(F.col("more") >= 0, F.col("more")).otherwise(-1 - F.col("more")).alias("own"), "marks").distinct()
+        F.when(F.col("more") >= 0, F.col("more")).otherwise(-1 - F.col("more")).alias("own"), "marks", "earlier").distinct()
     # Entries that share an ordinary n-gram are among the pairs above.  Any others have all their ordinary
     # n-grams to themselves, so these count against the overlap.
     both = F.col("size") + F.col("other")
+    differ = sum(F.bit_count(F.get("marks", F.lit(k)).bitwiseXOR(F.get("other_marks", F.lit(k)))) for k in range(MARK_WORDS))
     fits = ((100 * F.least("size", "other") >= percent * F.greatest("size", "other"))
-            & ((100 + percent) * (both - F.col("own") - F.col("other_own")) >= 2 * percent * both))
-    typical = entries.groupBy("gram").agg(F.min(F.struct("own", "row", "size")).alias("t")).select(
-        "gram", F.col("t.row").alias("to"), F.col("t.size").alias("other"), F.col("t.own").alias("other_own"))
+            & ((100 + percent) * (both - F.col("own") - F.col("other_own")) >= 2 * percent * both)
+            & ((100 + percent) * (both - differ) >= 2 * percent * both))
+    # Two typical rows of a column: one with the fewest n-grams of its own, and one that also has the most common ones.
+    typical = entries.groupBy("gram").agg(
+        F.min(F.struct("own", "row", "size", "marks")).alias("least"),
+        F.max(F.struct((F.col("size") - 2 * F.col("own")).alias("usual"), "row", "size", "own", "marks")).alias("most"))
+    typical = typical.select("gram", F.explode(F.array(*(
+        F.struct(F.col(f"{t}.row").alias("to"), F.col(f"{t}.size").alias("other"), F.col(f"{t}.own").alias("other_own"),
+                 F.col(f"{t}.marks").alias("other_marks")) for t in ("least", "most")))).alias("t")).select("gram", "t.*")
     central = (entries.join(typical, "gram").where(fits & (F.col("row") != F.col("to")))
-               .groupBy("row").agg(F.min(F.struct("other_own", "to")).alias("t"))
+               .groupBy("row").agg(F.min(F.struct(differ / both, "to")).alias("t"))
                .select(F.least("row", "t.to").alias("a"), F.greatest("row", "t.to").alias("b")))
     groups = link_groups(matching_pairs(docs, ordinary.union(central).distinct(), width, percent))
 
     grouped = cut_lineage(entries.join(groups.withColumnRenamed("node", "row"), "row", "left")
                           .withColumn("component", F.coalesce("component", "row")))
+    # Of two rows in different groups, one at least lies outside the column's largest group.
+    mixed = (grouped.groupBy("gram", "component").count().groupBy("gram")
+             .agg(F.max(F.struct("count", "component")).alias("t"), F.count("*").alias("groups"))
+             .where("groups > 1").select("gram", F.col("t.component").alias("largest")))
     other = grouped.select("gram", F.col("row").alias("to"), F.col("size").alias("other"), F.col("own").alias("other_own"),
-                           F.col("component").alias("apart"), F.col("marks").alias("other_marks"))
-    differ = sum(F.bit_count(F.get("marks", F.lit(k)).bitwiseXOR(F.get("other_marks", F.lit(k)))) for k in range(MARK_WORDS))
-    close = (100 + percent) * (both - differ) >= 2 * percent * both
-    mixed = grouped.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    rest = (grouped.where("tight").join(mixed.select("gram"), "gram", "left_semi").join(other, "gram")
-            .where(fits & close & (F.col("size") <= F.col("other")) & (F.col("component") != F.col("apart")))
+                           F.col("tight").alias("other_tight"), F.col("component").alias("apart"),
+                           F.col("marks").alias("other_marks"), F.col("earlier").alias("other_earlier"))
+    once = (F.col("apart") == F.col("largest")) | (F.col("row") < F.col("to"))
+    tight = F.when(F.col("size") <= F.col("other"), F.col("tight")).otherwise(F.col("other_tight"))
+    rest = (grouped.join(mixed, "gram").where("component != largest").join(other, "gram")
+            .where((F.col("component") != F.col("apart")) & once & tight & fits & ~F.arrays_overlap("earlier", "other_earlier"))
             .select(F.least("row", "to").alias("a"), F.greatest("row", "to").alias("b")).distinct())
     rest = cut_lineage(rest)
     found = None if rest.isEmpty() else matching_pairs(docs, rest, width, percent)

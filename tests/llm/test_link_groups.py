@@ -41,3 +41,22 @@ def test_groups_with_common_columns_equal_all_pairs(spark, monkeypatch, seed):
         texts[i] = " ".join(words[:rng.randint(15, len(words))] + prose(i, rng.randrange(4)).split())
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
     assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicate_groups(docs).collect()} == groups_by_all_pairs(texts)
+
+
+def test_few_copies_of_one_text_are_compared_pairwise(spark, monkeypatch):
+    """Shortened copies have no n-grams of their own, yet most other copies are too far from them to link."""
+    rng = random.Random(5)
+    base = prose(77, 200)
+    texts = {0: base} | {i: edited(base, *(rng.randrange(200) for _ in range(3))) for i in range(1, 100)}
+    texts |= {100 + i: " ".join(base.split()[i:160 + i]) for i in range(40)}
+    compared = []
+
+    def counted(docs, pairs, width, percent):
+        compared.append(pairs.count())
+        return matching_pairs(docs, pairs, width, percent)
+
+    matching_pairs = jaccard_join.matching_pairs
+    monkeypatch.setattr(jaccard_join, "matching_pairs", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicate_groups(docs).collect()} == groups_by_all_pairs(texts)
+    assert sum(compared[1:]) <= len(texts)
