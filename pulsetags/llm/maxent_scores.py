@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsetags.llm.hash_counts import BLOCK_BITS, equal_runs
-from pulsetags.llm.latent_search import sum_by_row, summed
+from pulsetags.llm.latent_search import summed
 from pulsetags.llm.tokens import chunks, mix, span_hashes, text_bytes, word_bounds
 from pulsetags.operators.graph import cut_lineage
 from pulsetags.sources.tables import table_path
@@ -35,6 +35,8 @@ FEATURES = 3
 PASSES = 2
 FREQUENT = 1 << 16
 SLICE_BYTES = 1 << 23
+# Places whose class probabilities are worked out at once, so that they stay in the processor's cache.
+PLACES = 1 << 12
 # Texts whose checksum leaves this remainder are held out from training.
 FOLDS, HELD_OUT = 7, 2
 
@@ -71,6 +73,36 @@ def class_scores(weights: np.ndarray, places: np.ndarray) -> np.ndarray:
     return total
 
 
+def add_rows(total: np.ndarray, row: np.ndarray, values: np.ndarray) -> None:
+    """Add each line of ``values`` to the line of ``total`` that ``row`` names."""
+    order = np.argsort(row.astype(np.uint16) if len(total) <= 1 << 16 else row, kind="stable")
+    row, values = row[order], values.take(order, axis=0)
+    first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]][:len(row)])
+    size = np.diff(np.r_[first, len(row)])
+    for a, n in zip(first[size > 8].tolist(), size[size > 8].tolist()):
+        total[row[a]] += values[a:a + n].sum(axis=0)
+    first, size = first[size <= 8], size[size <= 8]
+    for k in range(8):
+        at = first[size > k] + k
+        total[row[at]] += values[at]
+
+
+def expected_counts(weights: np.ndarray, places: np.ndarray, total: np.ndarray) -> None:
+    """Add the class probabilities of all places to the buckets of each feature in ``total``.
+
+    ``weights`` are exponentials, each bucket's largest being 1.
+    """
+    places = places[:, np.argsort(places[2], kind="stable")]
+    for start in range(0, places.shape[1], PLACES):
+        part = places[:, start:start + PLACES]
+        chance = weights[0].take(part[0], axis=0)
+        chance *= weights[1].take(part[1], axis=0)
+        chance *= weights[2].take(part[2], axis=0)
+        chance /= np.maximum(np.einsum("ij->i", chance), np.finfo(np.float32).tiny)[:, None]
+        for feature, buckets in enumerate(part):
+            add_rows(total[feature], buckets, chance)
+
+
 def _is_held_out(ids: pa.Array) -> np.ndarray:
     return np.array([zlib.crc32(str(i).encode()) % FOLDS == HELD_OUT for i in ids.to_pylist()], dtype=bool)
 
@@ -165,16 +197,13 @@ def train_weights(docs: DataFrame) -> np.ndarray:
     parts[2] += np.log(share)
     weights = parts.astype(np.float32)
     for _ in range(PASSES):
-        shared = docs.sparkSession.sparkContext.broadcast(weights)
+        shared = docs.sparkSession.sparkContext.broadcast(np.exp(weights - weights.max(axis=2, keepdims=True)))
 
         def expect(batches):
-            total = np.zeros(shape, np.float32)
-            for keys, first in _training(batches, 1 << 17):
-                places = features(keys, first)
-                chance = np.exp(class_scores(shared.value, places))
-                for f in range(FEATURES):
-                    total[f * BUCKETS:(f + 1) * BUCKETS] += sum_by_row(chance, places[f], BUCKETS)
-            return total
+            total = np.zeros(weights.shape, np.float32)
+            for keys, first in _training(batches, SLICE_BYTES >> 3):
+                expected_counts(shared.value, features(keys, first), total)
+            return total.reshape(shape)
 
         expected = summed(rows, expect, shape).astype(np.float64)
         step = (observed - expected) / (np.maximum(observed, expected) + 1)
@@ -215,14 +244,27 @@ def rare_scores(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             counts = np.add.reduceat(np.maximum(times, 0).astype(np.int64), np.flatnonzero(new))[np.cumsum(new) - 1]
             once = new | np.r_[True, owners[1:] != owners[:-1]]  # repeated rows count once for their own score
             owners, counts, times = owners[once], counts[once], np.abs(times[once])
-            names, at = np.unique(owners, return_inverse=True)
+            names, logs, known = by_owner(owners, times * np.log10(counts + 1.0), times * (counts > 0))
+            blocks = list(equal_runs(names.view(np.uint64) >> np.uint64(64 - BLOCK_BITS)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array(np.bincount(at, times * np.log10(counts + 1.0))),
-                 pa.array(np.bincount(at, times * (counts > 0)).astype(np.int64))], ["owner", "rare_log", "rare_known"])
+                [pa.array([b for b, _ in blocks], pa.int32()),
+                 *(pa.array([x[s].tobytes() for _, s in blocks], pa.binary()) for x in (names, logs, known))],
+                ["block", "owners", "logs", "known"])
+
+    def by_owner(owners, logs, known):
+        names, at = np.unique(owners, return_inverse=True)
+        return names, np.bincount(at, logs), np.bincount(at, known).astype(np.int64)
+
+    def add(batches):
+        held = [[np.frombuffer(x, t) for x, t in zip(row, (np.int64, np.float64, np.int64))] for batch in batches
+                for row in zip(*(batch.column(c).to_pylist() for c in ("owners", "logs", "known")))]
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in by_owner(*(np.concatenate(x) for x in zip(*held)))],
+                                             ["owner", "rare_log", "rare_known"])
 
     dealt = docs.select("owner", "doc_id", "text").mapInArrow(deal, "block int, keys binary, owners binary, times binary")
-    found = dealt.repartition("block").mapInArrow(look_up, "owner long, rare_log double, rare_known long")
-    return found.groupBy("owner").agg(F.sum("rare_log").alias("rare_log"), F.sum("rare_known").alias("rare_known"))
+    found = dealt.repartition("block").mapInArrow(look_up, "block int, owners binary, logs binary, known binary")
+    return found.repartition("block").mapInArrow(add, "owner long, rare_log double, rare_known long")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:

@@ -199,6 +199,21 @@ def test_class_probabilities_sum_to_one():
     assert np.exp(scores).sum(axis=1) == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_expected_counts_are_sums_of_class_probabilities():
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    weights = rng.normal(size=(3, maxent_scores.BUCKETS, maxent_scores.CLASSES)).astype("f4")
+    places = rng.integers(0, 700, (3, 9000))
+    places[0, :3000] = 5
+    want = np.zeros(weights.shape)
+    for feature in range(3):
+        np.add.at(want[feature], places[feature], np.exp(maxent_scores.class_scores(weights, places)))
+    got = np.zeros(weights.shape, np.float32)
+    maxent_scores.expected_counts(np.exp(weights - weights.max(axis=2, keepdims=True)), places, got)
+    assert np.allclose(got, want, rtol=1e-3, atol=1e-4)
+
+
 def test_leaks_are_found_exact_and_edited(spark, nothing):
     varied = lambda seed, n: " ".join(f"w{random.Random(seed * 1000 + k).randint(0, 3000)}" for k in range(n))
     items = {1: varied(201, 40), 2: varied(202, 25), 3: None, 4: ""}
