@@ -42,7 +42,7 @@ from pulsetags.sources.tables import table_path
 # Rows from which a column counts as common.
 COMMON = 32
 # Bytes of text that a task turns into one slice of the matrix.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 # 64-bit words of a row's parity marks.
 MARK_WORDS = 8
 # Common n-grams before each one that its entry names, to tell whether two rows have met already.

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from pulsetags.llm import jaccard_join
+from pulsetags.llm import jaccard_join, tokens
 from pulsetags.llm.link_groups import link_groups
 from tests.llm.test_corpus import edited, groups_by_all_pairs, prose
 
@@ -60,3 +62,14 @@ def test_few_copies_of_one_text_are_compared_pairwise(spark, monkeypatch):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
     assert {r[0]: (r[1], r[2]) for r in jaccard_join.near_duplicate_groups(docs).collect()} == groups_by_all_pairs(texts)
     assert sum(compared[1:]) <= len(texts)
+
+
+def test_slices_of_texts_need_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array([prose(i, 400) for i in range(200)] * 40)], ["text"])
+    tokens._powers.update(up=tokens._powers["up"][:1], down=tokens._powers["down"][:1])
+    tracemalloc.start()
+    try:
+        assert sum(len(rows.marks()) for rows in jaccard_join._slices([batch], 5)) >= 200
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
