@@ -15,9 +15,6 @@ from pulsetags.llm import decision_list, jaccard_join, latent_search, packing, s
 from pulsetags.session import fresh_dir
 from pulsetags.sources.tables import table_path
 
-# Bytes from which a repeated passage is cut: more than 50 words of ordinary length take up at least this much.
-PASSAGE_BYTES = 200
-
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """``row``, all columns of a row, and ``key``, which tells rows apart that share a doc_id or have none.
@@ -44,7 +41,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of over 50 words that occur elsewhere too; drop documents of which nothing is left."""
-    cut = suffix_dedup.remove_repeats(docs, PASSAGE_BYTES).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    cut = suffix_dedup.remove_repeats(docs, suffix_dedup.PASSAGE_BYTES).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut.where("n_removed = 0 or n_removed < n_bytes").select(docs.columns)

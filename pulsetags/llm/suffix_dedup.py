@@ -29,6 +29,8 @@ from pulsetags.llm.hash_counts import is_set, repeated_hashes
 from pulsetags.llm.tokens import chunks, span_hashes, text_bytes
 from pulsetags.sources.tables import table_path
 
+# More than 50 words of ordinary length take up at least this much.
+PASSAGE_BYTES = 200
 # Share of a window that its anchor takes up.
 ANCHOR_SHARE = 4
 SHALLOW_BYTES = 24
@@ -49,19 +51,18 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     starts = np.flatnonzero(valid)
     if not len(starts):
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
-    at = np.arange(places)
-    hashes = span_hashes(data, at, at + width, lower=False)
-    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    hashes = span_hashes(data, slice(places), slice(width, None), lower=False)
+    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(places, dtype=np.uint64)
     span = 1
     while 2 * span <= reach:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
-    least = np.minimum(least[starts], least[starts + reach - span])
-    anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    owner = np.searchsorted(bounds, starts, "right") - 1
-    first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
+    least = np.minimum(least[:len(least) - reach + span], least[reach - span:])[valid[:len(data) - length + 1]]
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])  # places of anchors differ between texts
     last = np.r_[first[1:], len(starts)] - 1
-    return owner[first], starts[first], starts[last], anchor[first], hashes[anchor[first]]
+    anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    owner = np.searchsorted(bounds, starts[first], "right") - 1
+    return owner, starts[first], starts[last], anchor, hashes[anchor]
 
 
 def wide_anchors(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray,
@@ -96,6 +97,7 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.n
     """For each start, whether the ``length`` bytes there equal those at another start."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     words = np.ndarray((len(data),), ">u8", padded, strides=(1,))
+    plain = np.ndarray((len(data),), np.uint64, padded, strides=(1,))  # in the machine's byte order, to compare only
 
     def word(at: np.ndarray, depth: int | np.ndarray) -> np.ndarray:
         """Eight bytes from ``depth`` on; the last word of a window reaches back to end with it."""
@@ -113,13 +115,16 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.n
         first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         leader = np.repeat(member[first], np.diff(np.r_[first, len(member)]))
         branch = np.full(len(member), length)
-        along, at = np.arange(len(member)), depth.copy()
+        along = np.flatnonzero(depth < length)
+        own, other, at = starts[member[along]], starts[leader[along]], depth[along]
         while len(along):
-            along = along[at[along] < length]
-            same = word(starts[member[along]], at[along]) == word(starts[leader[along]], at[along])
-            branch[along[~same]] = at[along[~same]]
-            along = along[same]
-            at[along] += 8
+            last = np.minimum(at, length - 8)
+            same = plain[own + last] == plain[other + last]
+            branch[along[~same]] = at[~same]
+            at = at + 8
+            on = same & (at < length)
+            if not on.all():
+                along, own, other, at = along[on], own[on], other[on], at[on]
         equal = branch >= length
         followed = np.bincount(np.cumsum(np.r_[True, group[1:] != group[:-1]]) - 1, equal)
         found[member[equal]] = np.repeat(followed > 1, np.diff(np.r_[first, len(member)]))[equal]
@@ -134,10 +139,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
+            found = [np.zeros(0, np.uint64)]
             for part in chunks(batch, "text"):
                 data, bounds = text_bytes(part.column("text"))
                 _, first, last, anchor, _ = anchored_runs(data, bounds, length)
-                yield wide_anchors(data, first, last, anchor, length)[3]
+                found.append(wide_anchors(data, first, last, anchor, length)[3])
+            yield np.concatenate(found)
 
     seen = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs.select("text"), anchors, 255)[0])
 
@@ -185,15 +192,24 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             yield from spans(held)
 
     def spans(held):
-        table = pa.Table.from_batches(held)
-        around = table.column("around").cast(pa.large_binary())
-        data, bounds = text_bytes(pa.concat_arrays(around.chunks))
+        gathered: dict[bytes, list[bytes]] = {}
+        anchors: dict[bytes, int] = {}
+        for batch in held:
+            for anchor, around, at in zip(*(batch.column(k).to_pylist() for k in ("anchor", "around", "places"))):
+                gathered.setdefault(around, []).append(at)
+                anchors[around] = anchor
+        data, bounds = text_bytes(pa.array(gathered, pa.large_binary()))
         windows = np.diff(bounds) - length + 1
         source = np.repeat(np.arange(len(windows)), windows)
         inner = np.arange(len(source)) - np.repeat(np.cumsum(windows) - windows, windows)
-        places = [np.frombuffer(p, np.int64).reshape(-1, 2) for p in table.column("places").to_pylist()]
+        places = [np.frombuffer(b"".join(p), np.int64).reshape(-1, 2) for p in gathered.values()]
         copies = np.array([len(p) for p in places])
-        found = np.flatnonzero(repeated_suffixes(data, bounds[source] + inner, length) | (copies > 1)[source])
+        # Windows around one place of an anchor all differ, so only anchors with several stretches need sorting.
+        _, group, stretches = np.unique(np.array(list(anchors.values())), return_inverse=True, return_counts=True)
+        again = (copies > 1)[source]
+        rivals = np.flatnonzero((stretches[group] > 1)[source])
+        again[rivals] |= repeated_suffixes(data, bounds[source[rivals]] + inner[rivals], length)
+        found = np.flatnonzero(again)
         if len(found):
             source, inner = source[found], inner[found]
             new = np.r_[True, (source[1:] != source[:-1]) | (inner[1:] != inner[:-1] + 1)]
@@ -209,7 +225,24 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         sort, "owner long, first long, last long")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def merged_spans(owned: DataFrame, length: int, name: str) -> DataFrame:
+    """owner, ``name``: all ranges that repeated strings of ``length`` bytes cover in a text, in order."""
+    return repeated_spans(owned, length).groupBy("owner").agg(
+        F.sort_array(F.collect_set(F.struct("first", "last"))).alias(name))
+
+
+def uncovered(raw: bytes, spans: list[dict[str, int]] | None) -> tuple[bytes, int]:
+    """The bytes outside ordered ``spans``, and the number of runs that were cut out."""
+    parts, at, runs = [], 0, 0
+    for span in spans or []:
+        if span["first"] > at or not runs:
+            parts.append(raw[at:span["first"]])
+            runs += 1
+        at = max(at, span["last"])
+    return b"".join([*parts, raw[at:]]), runs
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, passage: int | None = None) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), n_bytes, n_removed and n_spans.
 
     ``docs`` needs doc_id and text; columns of the new names are replaced.
@@ -218,44 +251,44 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     judged on the texts as given and never cross them.  Null text counts as
     empty.  Repeated rows are copies of each other, so they lose all of a text
     of at least ``length`` bytes.  A cut inside a character leaves its bytes.
+
+    With ``passage``, n_repeated also counts the bytes covered by repeated
+    strings of that many bytes.  It reports passages too short to be removed.
     """
-    names = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
+    lengths = {"spans": length} if passage is None else {"spans": length, "passages": passage}
+    added = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
+    if passage is not None:
+        added["n_repeated"] = "long"
+    names = [c for c in docs.columns if c not in added]
     owner = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("code"))
     owned = docs.select(F.xxhash64(owner).alias("owner"), "text")
-    spans = repeated_spans(owned, length).groupBy("owner").agg(
-        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
     inner = [f"given_{k}" for k in range(len(names))]  # whatever the columns are called
-    given = docs.select(*(F.col(f"`{c}`").alias(k) for c, k in zip(names, inner)), F.xxhash64(owner).alias("owner"))
-    joined = given.join(spans, "owner", "left")
+    joined = docs.select(*(F.col(f"`{c}`").alias(k) for c, k in zip(names, inner)), F.xxhash64(owner).alias("owner"))
+    for name, size in lengths.items():
+        joined = joined.join(merged_spans(owned, size, name), "owner", "left")
     text_column = inner[names.index("text")]
 
     def cut(batches):
         for batch in batches:
-            kept, removed, count = [], [], []
-            for text, found in zip(batch.column(text_column).to_pylist(), batch.column("spans").to_pylist()):
-                raw, parts, at, runs, gone = (text or "").encode(), [], 0, 0, 0
-                for span in found or []:
-                    if span["first"] > at or not runs:
-                        parts.append(raw[at:span["first"]])
-                        runs += 1
-                        at = span["first"]
-                    gone += max(span["last"] - at, 0)
-                    at = max(at, span["last"])
-                kept.append(b"".join([*parts, raw[at:]]))
-                removed.append(gone)
-                count.append(runs)
-            total = pa.array([len(k) + r for k, r in zip(kept, removed)], pa.int64())
+            texts = [(text or "").encode() for text in batch.column(text_column).to_pylist()]
+            left = [uncovered(raw, found) for raw, found in zip(texts, batch.column("spans").to_pylist())]
+            numbers = [[len(raw) for raw in texts], [len(raw) - len(kept) for raw, (kept, _) in zip(texts, left)],
+                       [runs for _, runs in left]]
+            if passage is not None:
+                numbers.append([len(raw) - len(uncovered(raw, found)[0])
+                                for raw, found in zip(texts, batch.column("passages").to_pylist())])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in inner), pa.array(kept, pa.binary()), total, pa.array(removed, pa.int64()),
-                 pa.array(count, pa.int64())], [*names, "kept", "n_bytes", "n_removed", "n_spans"])
+                [*(batch.column(c) for c in inner), pa.array([kept for kept, _ in left], pa.binary()),
+                 *(pa.array(n, pa.int64()) for n in numbers)], [*names, *added])
 
     schema = docs.select(*(F.col(f"`{c}`") for c in names)).schema
-    for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
+    for name, kind in added.items():
         schema = schema.add(name, kind)
     return joined.drop("owner").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the removal of repeated 400-byte strings leaves of every document."""
+    """What the removal of repeated 400-byte strings leaves of every document, and how much of it shorter passages repeat."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeats(docs, passage=PASSAGE_BYTES).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_repeated")

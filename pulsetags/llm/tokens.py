@@ -82,8 +82,8 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
-    """A 64-bit hash of each byte span, with A-Z read as a-z if ``lower``."""
+def span_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice, lower: bool = True) -> np.ndarray:
+    """A 64-bit hash of each byte span, with A-Z read as a-z if ``lower``.  Slices name all places in them."""
     n = len(data)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * _power_table("up", n)[:n], out=sums[1:])

@@ -26,3 +26,15 @@ def test_bytes_left_equal_marking_every_window(spark, length):
     found = suffix_dedup.remove_repeats(docs.repartition(3), length).collect()
     assert {r["doc_id"]: bytes(r["kept"]) for r in found} == dict(enumerate(expected))
     assert {(r["owner"], r["spans"]) for r in found} == {(7, "x")}
+
+
+def test_passages_too_short_to_remove_are_counted(spark, tmp_path):
+    rng = random.Random(55)
+    prose = lambda n: " ".join("".join(rng.choice("abcdeghiklmnorstuw") for _ in range(rng.randint(3, 7))) for _ in range(n))
+    short, long, brief = prose(52), prose(120), prose(20)
+    texts = [f"{prose(90)}\n{part}\n{prose(90)}" for part in (short, short, long, long, brief, brief)] + [None]
+    assert 200 < len(short) < 390 and len(long) > 400 and len(brief) < 190
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in suffix_dedup.document_repeats(spark, str(tmp_path)).collect()}
+    assert [found[i]["n_removed"] for i in range(7)] == [0, 0, len(long) + 2, len(long) + 2, 0, 0, 0]
+    assert [found[i]["n_repeated"] for i in range(7)] == [len(short) + 2] * 2 + [len(long) + 2] * 2 + [0] * 3
